@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.operators import brands, insights, metrics, rollup, scope
+from demandlens.operators import accuracy, approx, insights, metrics, quality, rollup, scope, usage
+from demandlens.operators import history as hist
 from demandlens.operators.rollup import DEFAULT_AS_OF
 from demandlens.plans.analysis import PortfolioAnalysis
-from demandlens.sources.tables import read_demand, read_portfolios, table_path
+from demandlens.sources.tables import (
+    read_demand, read_history, read_portfolios, read_raw_demand, read_star, read_usage_events, table_path,
+)
 
 AS_OF = DEFAULT_AS_OF
 
@@ -70,7 +73,7 @@ def forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def xyz_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand-variability class per panel item."""
     a = analysis(spark, tables_dir)
-    return metrics.xyz_segments(a.panel_base, a.as_of)
+    return metrics.xyz_segments(a.panel_base, a.as_of).drop("total_actual")
 
 
 def error_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,3 +184,120 @@ def error_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty items whose error share most exceeds their order share."""
     a = analysis(spark, tables_dir)
     return insights.error_contributors(a.panel, a.as_of)
+
+
+def _demand(spark: SparkSession, tables_dir: str, before=None) -> DataFrame:
+    return read_demand(spark, table_path(tables_dir, "demand"), before=before)
+
+
+def dataset_accuracy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy per dataset and closed month at item-location level."""
+    return accuracy.dataset_accuracy_trend(_demand(spark, tables_dir, before=AS_OF), AS_OF)
+
+
+def forecast_lag_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final-forecast accuracy by snapshot lag per dataset and closed month."""
+    return accuracy.forecast_lag_accuracy(_demand(spark, tables_dir, before=AS_OF), AS_OF)
+
+
+def location_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy per dataset, country and closed month."""
+    return accuracy.location_accuracy(_demand(spark, tables_dir, before=AS_OF), AS_OF)
+
+
+def hierarchy_accuracy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy per dataset and month at every product hierarchy level down to product line."""
+    return accuracy.hierarchy_accuracy_rollup(_demand(spark, tables_dir, before=AS_OF), AS_OF)
+
+
+def portfolio_accuracy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each portfolio's monthly accuracy, value added and bias over the last year."""
+    a = analysis(spark, tables_dir)
+    return accuracy.portfolio_accuracy_summary(a.errors, a.as_of)
+
+
+def portfolio_accuracy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of last month's item accuracy per portfolio."""
+    a = analysis(spark, tables_dir)
+    return accuracy.portfolio_accuracy_quantiles(a.panel, a.as_of)
+
+
+def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item mix by variability class per portfolio."""
+    a = analysis(spark, tables_dir)
+    return accuracy.segment_summary(metrics.xyz_segments(a.panel_base, a.as_of))
+
+
+def dataset_distinct_items_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct items per dataset and month."""
+    return approx.dataset_distinct_items_approx(_demand(spark, tables_dir))
+
+
+def heavy_items_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items carrying at least one percent of their dataset's order volume."""
+    return approx.heavy_items_approx(_demand(spark, tables_dir))
+
+
+def fact_orphan_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse facts the extract would drop for a missing dimension row."""
+    return quality.fact_orphan_check(*read_star(spark, tables_dir))
+
+
+def item_path_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items carrying more than one product hierarchy path."""
+    return quality.item_path_conflicts(_demand(spark, tables_dir))
+
+
+def demand_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated and restated rows per demand dataset."""
+    return quality.demand_duplicate_check(_demand(spark, tables_dir))
+
+
+def portfolio_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems with each report definition."""
+    a = analysis(spark, tables_dir)
+    raw = read_raw_demand(spark, table_path(tables_dir, "demand"))
+    return quality.portfolio_validate(a.portfolios, raw, a.scoped)
+
+
+def portfolio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand covered per portfolio and items cut by the top-item cap."""
+    a = analysis(spark, tables_dir)
+    return quality.portfolio_coverage(a.portfolios, a.scoped, a.rollup, a.top, a.as_of)
+
+
+def portfolio_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of portfolios whose scopes share demand rows."""
+    demand = _demand(spark, tables_dir)
+    demand = demand.withColumn("_row", F.struct(*demand.columns))
+    portfolios = read_portfolios(spark, table_path(tables_dir, "portfolios"))
+    return quality.portfolio_overlap(scope.portfolio_scope(demand, portfolios, extra_columns=["_row"]))
+
+
+def history_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest written history row per portfolio, month and item."""
+    return hist.history_latest(read_history(spark, table_path(tables_dir, "metric_history")))
+
+
+def history_accuracy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded accuracy per portfolio and past report month."""
+    return hist.history_accuracy_trend(history_latest(spark, tables_dir))
+
+
+def history_segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items moving between variability classes month to month."""
+    return hist.history_segment_migration(history_latest(spark, tables_dir))
+
+
+def _usage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.usage_log_ingest(read_usage_events(spark, table_path(tables_dir, "usage_events")))
+
+
+def usage_section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies, clicks and items per report title and section."""
+    return usage.usage_section_counts(_usage_log(spark, tables_dir))
+
+
+def usage_item_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items ranked by reader actions across reports."""
+    return usage.usage_item_engagement(_usage_log(spark, tables_dir))

@@ -68,7 +68,11 @@ def xyz_segments(panel: DataFrame, as_of=DEFAULT_AS_OF, x_max: float = 0.4, y_ma
     stats = (
         panel.filter(month_between("month", as_of, -11, 0))
         .groupBy(*ITEM)
-        .agg(F.avg("actual").alias("mean_actual"), F.stddev_samp("actual").alias("sd_actual"))
+        .agg(
+            F.avg("actual").alias("mean_actual"),
+            F.stddev_samp("actual").alias("sd_actual"),
+            F.sum("actual").alias("total_actual"),
+        )
         .withColumn("cv", ratio("sd_actual", "mean_actual"))
     )
     return stats.withColumn(

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.functions.expr import month_start
+import datetime as _dt
+
+from demandlens.functions.expr import as_date, month_start
 from demandlens.sources import schemas as S
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -73,9 +75,16 @@ def quarantined(raw: DataFrame) -> DataFrame:
     return raw.filter(~placeable(raw))
 
 
-def read_demand(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """Conformed demand read from a raw demand dataset."""
-    return conform(read_raw_demand(spark, path, format))
+def read_demand(spark: SparkSession, path: str, format: str = "parquet", before=None) -> DataFrame:
+    """Conformed demand read from a raw demand dataset.
+
+    ``before`` (a month start) keeps only months before it; the bound is put
+    on the raw ``sales_date`` so that it reaches the file scan.
+    """
+    raw = read_raw_demand(spark, path, format)
+    if before is not None:
+        raw = raw.filter(F.col("sales_date") < F.lit(_dt.datetime.combine(as_date(before), _dt.time())))
+    return conform(raw)
 
 
 def read_portfolios(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
