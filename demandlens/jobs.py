@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from demandlens.operators import accuracy, approx, insights, metrics, quality, rollup, scope, usage
 from demandlens.operators import history as hist
 from demandlens.operators.rollup import DEFAULT_AS_OF
-from demandlens.plans.analysis import PortfolioAnalysis
+from demandlens.plans import report
+from demandlens.plans.analysis import PortfolioAnalysis, insights_long
+from demandlens.sources import sinks
+from demandlens.sources.workspace import run_dir
 from demandlens.sources.tables import (
     read_demand, read_history, read_portfolios, read_raw_demand, read_star, read_usage_events, table_path,
 )
@@ -301,3 +304,45 @@ def usage_section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_item_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items ranked by reader actions across reports."""
     return usage.usage_item_engagement(_usage_log(spark, tables_dir))
+
+
+def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly drill-down lines per panel item."""
+    a = analysis(spark, tables_dir)
+    return report.trend_series(a.panel, a.as_of)
+
+
+def growth_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth-shift brands with yearly growth and volume nested."""
+    return report.growth_tree(analysis(spark, tables_dir).growth_shifts)
+
+
+def mail_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One mail record per portfolio with the five chart datasets; nothing is sent."""
+    a = analysis(spark, tables_dir)
+    charts = {k: v for k, v in a.insight_tables().items() if k in report.CHART_TABLES}
+    return report.mail_outbox(a.portfolios, charts, a.as_of)
+
+
+def report_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report document per portfolio."""
+    a = analysis(spark, tables_dir)
+    return report.report_payload(a.portfolios, a.insight_tables(), a.panel, a.as_of)
+
+
+def portfolio_insights_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every insight table and chart dataset for all portfolios, as one long table.
+
+    The rollup and the scored panel are persisted, since twelve results read them.
+    """
+    a = analysis(spark, tables_dir).persist_shared()
+    return insights_long(a.insight_tables())
+
+
+def report_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes each portfolio's report document to its own folder and reads the documents back."""
+    a = analysis(spark, tables_dir)
+    docs = report.report_payload(a.portfolios, a.insight_tables(), a.panel, a.as_of)
+    path = run_dir(spark, "reports")
+    sinks.write_reports(docs, path)
+    return sinks.read_reports(spark, path)

@@ -42,11 +42,15 @@ def item_rollup(
     countries cancel.  A measure that is NULL on every row of a group sums to 0.
     ``brand`` is level 5 or level 6 as :func:`choose_brand_level` decides.
     """
+    flags = [F.bool_or(override_hit(override_pairs)).alias("_override")] if override_pairs else []
     pre = scoped.groupBy(PID, "franchise", "report_key", "level7", "level5", "level6", "month").agg(
-        *[F.sum(m).alias(m) for m in QUANTITY_MEASURES],
-        F.bool_or(override_hit(override_pairs)).alias("_override"),
+        *[F.sum(m).alias(m) for m in QUANTITY_MEASURES], *flags
     )
-    choice = choose_brand_level(pre.select(PID, "level5", "_override"), min_brand_members)
+    # The brand-level choice reads every column of ``pre`` (through a hash it
+    # then ignores), so column pruning leaves both uses of ``pre`` identical
+    # and Spark reuses one exchange: demand is scanned and shuffled once.
+    everything = F.max(F.hash(*pre.columns))
+    choice = choose_brand_level(pre, min_brand_members, flag="_override" if flags else None, keep_alive=everything)
     with_brand = pre.join(choice.select(PID, "brand_level"), PID).withColumn(
         "brand", F.when(F.col("brand_level") == "level6", F.col("level6")).otherwise(F.col("level5"))
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions import sqltext as _q
 from demandlens.functions.expr import null_if_blank, split_list
-from demandlens.operators.common import PID, broadcast_if_small
+from demandlens.operators.common import BROADCAST_MAX_ROWS, PID
 from demandlens.sources.schemas import LOCATION_COLUMNS, PRODUCT_COLUMNS, QUANTITY_MEASURES
 
 SCOPE_COLUMNS = (
@@ -60,10 +60,18 @@ def report_key_column(report_level: Column) -> Column:
     return F.try_element_at(_column_map(names), level)
 
 
-def used_product_levels(portfolios: DataFrame) -> Tuple[str, ...]:
-    """Product columns that at least one portfolio filters on (at most eight names)."""
-    found = {r[0] for r in portfolios.select("product_level").distinct().collect()}
-    return tuple(c for c in PRODUCT_COLUMNS if c in found)
+def member_profile(members: DataFrame) -> Tuple[int, Tuple[str, ...]]:
+    """Number of member rows and the product columns filtered on, in one small job.
+
+    Member rows come from the portfolio definitions, so their number does not
+    grow with the demand data; it is still checked before broadcasting them.
+    """
+    row = members.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(F.col("side") == "product", F.col("level"))).alias("levels"),
+    ).collect()[0]
+    found = set(row["levels"] or [])
+    return int(row["n"]), tuple(c for c in PRODUCT_COLUMNS if c in found)
 
 
 def portfolio_scope(
@@ -79,7 +87,6 @@ def portfolio_scope(
     its location column value one of the location entries.  When
     ``convert_uom`` is 1 the eight quantities are multiplied by ``uom``.
     """
-    levels = tuple(product_levels) if product_levels is not None else used_product_levels(portfolios)
     info = portfolios.select(
         PID,
         F.col("dataset").alias("_p_dataset"),
@@ -89,6 +96,9 @@ def portfolio_scope(
         "report_level",
     )
     members = portfolio_members(portfolios)
+    n_members, found_levels = member_profile(members)
+    levels = tuple(product_levels) if product_levels is not None else found_levels
+    small = n_members <= BROADCAST_MAX_ROWS
     product = (
         members.filter(F.col("side") == "product")
         .join(info, PID)
@@ -115,7 +125,7 @@ def portfolio_scope(
         )
 
     in_product = rows.join(
-        broadcast_if_small(product),
+        F.broadcast(product) if small else product,
         (rows["dataset"] == product["_p_dataset"])
         & (rows["_d_level"] == product["_p_level"])
         & (rows["_d_value"] == product["_p_value"]),
@@ -123,7 +133,7 @@ def portfolio_scope(
     )
     loc_value = F.try_element_at(_column_map(LOCATION_COLUMNS), F.col("location_level"))
     in_product = in_product.withColumn("_row_loc", loc_value)
-    loc_b = broadcast_if_small(location)
+    loc_b = F.broadcast(location) if small else location
     scoped = in_product.join(
         loc_b,
         (in_product[PID] == loc_b["_l_pid"]) & (in_product["_row_loc"] == loc_b["_l_value"]),
@@ -149,20 +159,28 @@ def override_hit(pairs: Sequence[Tuple[str, str]]) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-def choose_brand_level(level5_rows: DataFrame, min_members: int = 10, flag: str = "_override") -> DataFrame:
+def choose_brand_level(level5_rows: DataFrame, min_members: int = 10, flag: Optional[str] = "_override",
+                       keep_alive: Optional[Column] = None) -> DataFrame:
     """Per portfolio: ``level6`` when it has fewer than ``min_members`` distinct level-5 values
     (NULL counting as one) or any row hit an override pair; else ``level5``.
 
-    ``level5_rows`` carries ``portfolio_id``, ``level5`` and a boolean ``flag``.
+    ``level5_rows`` carries ``portfolio_id``, ``level5`` and, unless ``flag`` is None, a boolean ``flag``;
+    ``keep_alive`` is an extra aggregate the result does not use.
     """
+    extra = [keep_alive.alias("_keep")] if keep_alive is not None else []
     counts = level5_rows.groupBy(PID).agg(
         (F.count_distinct("level5") + F.max(F.col("level5").isNull().cast("int"))).cast("long").alias("level5_count"),
-        F.bool_or(F.col(flag)).alias("_forced"),
+        (F.bool_or(F.col(flag)) if flag else F.lit(False)).alias("_forced"),
+        *extra,
     )
+    # ``least(x, 0) > 0`` is always false, but the optimizer cannot prove it,
+    # so the ``keep_alive`` aggregate (and every input column it reads) survives
+    # column pruning.
+    never = (F.least(F.coalesce(F.col("_keep"), F.lit(0)), F.lit(0)) > 0) if extra else F.lit(False)
     return counts.select(
         PID,
         "level5_count",
-        F.when((F.col("level5_count") < min_members) | F.col("_forced"), F.lit("level6"))
+        F.when((F.col("level5_count") < min_members) | F.col("_forced") | never, F.lit("level6"))
         .otherwise(F.lit("level5"))
         .alias("brand_level"),
     )

@@ -142,3 +142,25 @@ class PortfolioAnalysis:
             "positive_bias_brands": insights.positive_bias_brands(self.scorecard),
             "error_heavy_brands": insights.error_heavy_brands(self.contribution),
         }
+
+
+def insights_long(tables: dict) -> "DataFrame":
+    """Every insight table in one long DataFrame: ``(portfolio_id, insight, rank, record)``.
+
+    ``record`` is the row as JSON with NULL fields kept, so tables of
+    different shapes share one schema.
+    """
+    from pyspark.sql import functions as F
+
+    out = None
+    for name, df in tables.items():
+        rank = "brand_rank" if "brand_rank" in df.columns else "rank"
+        cols = [c for c in df.columns if c != "portfolio_id"]
+        part = df.select(
+            "portfolio_id",
+            F.lit(name).alias("insight"),
+            F.col(rank).cast("int").alias("rank"),
+            F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("record"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
