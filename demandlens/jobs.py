@@ -10,18 +10,23 @@ in :mod:`demandlens.operators`, :mod:`demandlens.plans`,
 
 from __future__ import annotations
 
+import datetime as _dt
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.operators import accuracy, approx, insights, metrics, quality, rollup, scope, usage
+from demandlens.functions.expr import add_months, report_month
+from demandlens.operators import accuracy, approx, extract, insights, metrics, quality, rollup, scope, usage
 from demandlens.operators import history as hist
 from demandlens.operators.rollup import DEFAULT_AS_OF
 from demandlens.plans import report
 from demandlens.plans.analysis import PortfolioAnalysis, insights_long
-from demandlens.sources import sinks
+from demandlens.sources import sinks, stores
 from demandlens.sources.workspace import run_dir
 from demandlens.sources.tables import (
-    read_demand, read_history, read_portfolios, read_raw_demand, read_star, read_usage_events, table_path,
+    conform, quarantined, read_demand, read_history, read_portfolios, read_raw_demand, read_star, read_usage_events,
+    table_path,
 )
 
 AS_OF = DEFAULT_AS_OF
@@ -346,3 +351,94 @@ def report_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "reports")
     sinks.write_reports(docs, path)
     return sinks.read_reports(spark, path)
+
+
+# Stores -------------------------------------------------------------------
+
+EXTRACT_DATASET = extract.DEFAULT_DATASET
+
+
+def demand_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed demand; rows that cannot be placed in a month go to a quarantine folder."""
+    raw = read_raw_demand(spark, table_path(tables_dir, "demand"))
+    quarantined(raw).write.mode("overwrite").parquet(run_dir(spark, "demand-quarantine"))
+    return conform(raw)
+
+
+def demand_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the whole demand table into an empty partitioned store and reads it back."""
+    base = run_dir(spark, "demand-store")
+    stores.load_demand(read_raw_demand(spark, table_path(tables_dir, "demand")), f"{base}/store", f"{base}/quarantine")
+    return stores.read_demand_store(spark, f"{base}/store")
+
+
+def _extract(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    return extract.demand_extract(*read_star(spark, tables_dir), dataset=dataset)
+
+
+def demand_extract(spark: SparkSession, tables_dir: str, dataset: str = EXTRACT_DATASET) -> DataFrame:
+    """Extracts the flat demand table from the star schema into a demand store and reads it back."""
+    store = run_dir(spark, "demand-extract")
+    stores.write_demand_rows(_extract(spark, tables_dir, dataset), store)
+    return stores.read_demand_store(spark, store).filter(F.col("dataset") == dataset)
+
+
+def demand_refresh(spark: SparkSession, tables_dir: str, dataset: str = EXTRACT_DATASET) -> DataFrame:
+    """Refreshes one stored dataset from a fresh extract: months through M-2 stay, later ones are replaced."""
+    base = run_dir(spark, "demand-refresh")
+    store = f"{base}/store"
+    stores.load_demand(read_raw_demand(spark, table_path(tables_dir, "demand")), store, f"{base}/quarantine")
+    stores.refresh_demand(spark, store, _extract(spark, tables_dir, dataset), dataset, AS_OF)
+    return stores.read_demand_store(spark, store).filter(F.col("dataset") == dataset)
+
+
+def _history_store(spark: SparkSession, tables_dir: str, name: str) -> str:
+    store = run_dir(spark, name)
+    stores.import_history(read_history(spark, table_path(tables_dir, "metric_history")), store)
+    return store
+
+
+def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces each portfolio's M-1 history slice with the new scored panel rows."""
+    store = _history_store(spark, tables_dir, "history-upsert")
+    a = analysis(spark, tables_dir)
+    rows = stores.history_rows(a.panel, a.as_of, _dt.datetime.now().replace(microsecond=0))
+    stores.upsert_history(spark, store, rows, a.portfolios, a.as_of)
+    return stores.read_history_store(spark, store)
+
+
+def history_backfill(spark: SparkSession, tables_dir: str, first="2023-07-01", last="2024-07-01",
+                     store: Optional[str] = None) -> DataFrame:
+    """Rebuilds the history month by month, as if the monthly run had happened each month.
+
+    Each month's slices are written before the next month starts and a
+    progress marker follows them, so a restart on the same ``store`` resumes
+    at the first month not yet done.  The report-month independent rollup is
+    computed once and kept for all months.
+    """
+    if store is None:
+        store = _history_store(spark, tables_dir, "history-backfill")
+    progress = f"{store}/_progress"
+    done = stores.done_months(spark, progress)
+    base = analysis(spark, tables_dir)
+    sums = base.rollup_sums.persist()
+    try:
+        month = report_month(first)
+        while month <= report_month(last):
+            if month not in done:
+                a = PortfolioAnalysis(base.demand, base.portfolios, as_of=month, rollup_sums=sums)
+                rows = stores.history_rows(a.panel, month, _dt.datetime.now().replace(microsecond=0))
+                stores.upsert_history(spark, store, rows, a.portfolios, month)
+                stores.record_progress(spark, progress, month)
+            month = add_months(month, 1)
+    finally:
+        sums.unpersist()
+    return stores.read_history_store(spark, store)
+
+
+def usage_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends kept usage events to the usage log, each delivery once, and reads the log back."""
+    log = run_dir(spark, "usage-log")
+    events = usage.usage_events_kept(read_usage_events(spark, table_path(tables_dir, "usage_events")))
+    stores.append_usage_log(spark, events, log)
+    return stores.read_usage_log(spark, log)

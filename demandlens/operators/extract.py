@@ -81,9 +81,12 @@ def demand_extract(
     return sums.withColumn("dataset", F.lit(dataset)).select(*DEMAND_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the tests: default range, no filters, dataset 'extract'.
+# Dataset name the extract job writes by default.
+DEFAULT_DATASET = "implant_sys"
+
+# Reference SQL (DuckDB) for the tests: default range, no filters, the default dataset name.
 DEMAND_EXTRACT_SQL = (
-    "SELECT 'extract' AS dataset, " + ", ".join(f"l.{c}" for c in LOCATION_COLUMNS) + ", "
+    f"SELECT '{DEFAULT_DATASET}' AS dataset, " + ", ".join(f"l.{c}" for c in LOCATION_COLUMNS) + ", "
     + ", ".join(f"p.{c}" for c in PRODUCT_COLUMNS)
     + ", CAST(date_trunc('month', f.sales_date) AS DATE) AS month, p.uom, "
     + ", ".join(f"sum(f.{fm}) AS {dm}" for fm, dm in zip(FACT_MEASURES, DEMAND_MEASURES))

@@ -42,6 +42,20 @@ def item_rollup(
     countries cancel.  A measure that is NULL on every row of a group sums to 0.
     ``brand`` is level 5 or level 6 as :func:`choose_brand_level` decides.
     """
+    return with_blended(rollup_sums(scoped, override_pairs, min_brand_members), as_of)
+
+
+def with_blended(sums: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Adds ``blended`` for report month ``as_of`` to :func:`rollup_sums` rows."""
+    return sums.withColumn("blended", blended("month", as_of))
+
+
+def rollup_sums(
+    scoped: DataFrame,
+    override_pairs: Sequence[Tuple[str, str]] = (),
+    min_brand_members: int = 10,
+) -> DataFrame:
+    """The rollup without ``blended``; it does not depend on the report month."""
     flags = [F.bool_or(override_hit(override_pairs)).alias("_override")] if override_pairs else []
     pre = scoped.groupBy(PID, "franchise", "report_key", "level7", "level5", "level6", "month").agg(
         *[F.sum(m).alias(m) for m in QUANTITY_MEASURES], *flags
@@ -54,10 +68,9 @@ def item_rollup(
     with_brand = pre.join(choice.select(PID, "brand_level"), PID).withColumn(
         "brand", F.when(F.col("brand_level") == "level6", F.col("level6")).otherwise(F.col("level5"))
     )
-    rolled = with_brand.groupBy(*ROLLUP_KEYS).agg(
+    return with_brand.groupBy(*ROLLUP_KEYS).agg(
         *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in QUANTITY_MEASURES]
     )
-    return rolled.withColumn("blended", blended("month", as_of))
 
 
 def top_items(rollup: DataFrame, as_of=DEFAULT_AS_OF, n: int = 900) -> DataFrame:

@@ -37,6 +37,7 @@ class PortfolioAnalysis:
         top_n: int = 900,
         override_pairs: Sequence[Tuple[str, str]] = (),
         product_levels: Optional[Sequence[str]] = None,
+        rollup_sums: Optional[DataFrame] = None,
     ):
         self.demand = demand
         self.portfolios = portfolios
@@ -44,6 +45,7 @@ class PortfolioAnalysis:
         self.top_n = top_n
         self.override_pairs = tuple(override_pairs)
         self.product_levels = product_levels
+        self._rollup_sums = rollup_sums
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "PortfolioAnalysis":
@@ -62,9 +64,16 @@ class PortfolioAnalysis:
     def brand_levels(self) -> DataFrame:
         return scope.brand_level_choice(self.scoped, self.override_pairs)
 
+    @cached_property
+    def rollup_sums(self) -> DataFrame:
+        """The report-month independent rollup; pass it in to share it across report months."""
+        if self._rollup_sums is not None:
+            return self._rollup_sums
+        return rollup.rollup_sums(self.scoped, self.override_pairs)
+
     @cached_property
     def rollup(self) -> DataFrame:
-        return rollup.item_rollup(self.scoped, self.as_of, self.override_pairs)
+        return rollup.with_blended(self.rollup_sums, self.as_of)
 
     @cached_property
     def top(self) -> DataFrame:

@@ -6,11 +6,11 @@ conformed demand is the single entry point the portfolio jobs read.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import datetime as _dt
-
 from demandlens.functions.expr import as_date, month_start
 from demandlens.sources import schemas as S
 
@@ -87,6 +87,13 @@ def read_demand(spark: SparkSession, path: str, format: str = "parquet", before=
     return conform(raw)
 
 
+# Reference SQL (DuckDB) for the tests: the conformed demand rows.
+CONFORMED_DEMAND_SQL = (
+    "SELECT " + ", ".join(S.DEMAND_DESCRIPTIVE) + ", CAST(date_trunc('month', sales_date) AS DATE) AS month, uom, "
+    + ", ".join(S.DEMAND_MEASURES) + " FROM demand WHERE dataset IS NOT NULL AND sales_date IS NOT NULL"
+)
+
+
 def read_portfolios(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Report definitions, one row per portfolio."""
     if format == "parquet":
