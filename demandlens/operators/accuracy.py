@@ -193,3 +193,26 @@ FORECAST_LAG_ACCURACY_SQL = (
     f"SELECT dataset, month, actual, {_q.acc('e2', 'actual', False)} AS acc_l2, {_q.acc('e1', 'actual', False)} AS acc_l1, "
     f"{_q.acc('e0', 'actual', False)} AS acc_l0 FROM g"
 )
+
+
+def _portfolio_sql():
+    from demandlens.operators.brands import BRAND_CTES
+
+    summary = (
+        f"WITH {BRAND_CTES}, s AS (SELECT portfolio_id, month, count(DISTINCT report_key) AS items, "
+        "sum(actual) AS actual, sum(df_l2) AS df_l2, sum(df_abs_err) AS df_abs_err, sum(stat_abs_err) AS stat_abs_err "
+        f"FROM errors WHERE {_q.between('month', -12, -1)} GROUP BY ALL) SELECT *, {_ACC_OUT}, "
+        f"{_q.ratio('actual - df_l2', 'actual')} AS bias FROM s"
+    )
+    segments = (
+        f"WITH {BRAND_CTES}, x AS (SELECT s.portfolio_id, s.report_key, s.segment, sum(b.actual) AS total FROM base b "
+        "JOIN seg s ON s.portfolio_id = b.portfolio_id AND s.report_key IS NOT DISTINCT FROM b.report_key "
+        f"WHERE {_q.between('b.month', -11, 0)} GROUP BY ALL), "
+        "g AS (SELECT portfolio_id, segment, count(*) AS items, sum(total) AS volume FROM x GROUP BY ALL) "
+        "SELECT portfolio_id, segment, items, items / sum(items) OVER (PARTITION BY portfolio_id) AS item_share, "
+        f"volume, {_q.ratio('volume', 'sum(volume) OVER (PARTITION BY portfolio_id)')} AS volume_share FROM g"
+    )
+    return summary, segments
+
+
+PORTFOLIO_ACCURACY_SUMMARY_SQL, SEGMENT_SUMMARY_SQL = _portfolio_sql()

@@ -133,3 +133,31 @@ def mail_outbox(portfolios: DataFrame, charts: Dict[str, DataFrame], as_of, subj
         data = t.groupBy(PID).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
         out = out.join(data, PID, "left")
     return out
+
+
+def _report_sql():
+    from demandlens.functions import sqltext as _q
+    from demandlens.operators.brands import BRAND_CTES
+
+    m0 = _q.month(0)
+    trend = (
+        f"WITH {BRAND_CTES} SELECT portfolio_id, report_key, month, actual, "
+        f"CASE WHEN month > {m0} THEN df_fcst END AS df_fcst, CASE WHEN month > {m0} THEN stat_fcst END AS stat_fcst, "
+        f"CASE WHEN month <= {m0} THEN df_l2 END AS df_l2, CASE WHEN month <= {m0} THEN stat_l2 END AS stat_l2 FROM panel"
+    )
+
+    def short(c):
+        return (f"CASE WHEN length({c}) > 55 THEN array_to_string(list_slice(string_split({c}, ','), 1, 4), ',') "
+                f"ELSE {c} END")
+
+    period = f"strftime({m0}, '%b-%y')"
+    mail = (
+        "SELECT portfolio_id, nullif(planner, '') AS mail_to, nullif(modeller, '') AS mail_cc, "
+        f"{period} AS period, 'Demand review-[' || location_values || ' ' || {short('product_values')} || ']-' || "
+        f"{period} AS subject, {short('location_values')} || '-' || {short('product_values')} AS report_name "
+        "FROM portfolios"
+    )
+    return trend, mail
+
+
+TREND_SERIES_SQL, MAIL_OUTBOX_SQL = _report_sql()
