@@ -30,13 +30,11 @@ def ratio(n: ColumnLike, d: ColumnLike) -> Column:
     above real numbers.
     """
     n, d = col(n), col(d)
-    return (
-        F.when(n.isNull() | d.isNull(), F.lit(None).cast("double"))
-        .when(d != 0, F.nanvl(n / d, F.lit(None).cast("double")))
-        .when(n > 0, F.lit(INF))
-        .when(n < 0, F.lit(-INF))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    # For d = 0: signum(n) * inf is +inf, -inf, or NaN (n = 0), which nanvl
+    # turns into NULL; a NULL input makes both arms NULL.  Two arms keep the
+    # generated code small where many ratios share one projection.
+    quotient = F.when(d != 0, n / d).otherwise(F.signum(n) * F.lit(INF))
+    return F.nanvl(quotient, F.lit(None).cast("double"))
 
 
 def floor_zero(x: ColumnLike) -> Column:

@@ -21,7 +21,7 @@ from demandlens.operators import accuracy, approx, extract, insights, metrics, q
 from demandlens.operators import history as hist
 from demandlens.operators.rollup import DEFAULT_AS_OF
 from demandlens.plans import report
-from demandlens.plans.analysis import PortfolioAnalysis, insights_long
+from demandlens.plans.analysis import PortfolioAnalysis, write_insights
 from demandlens.sources import sinks, stores
 from demandlens.sources.workspace import run_dir
 from demandlens.sources.tables import (
@@ -341,7 +341,10 @@ def portfolio_insights_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rollup and the scored panel are persisted, since twelve results read them.
     """
     a = analysis(spark, tables_dir).persist_shared()
-    return insights_long(a.insight_tables())
+    try:
+        return write_insights(spark, a.insight_tables(), run_dir(spark, "insights"))
+    finally:
+        a.unpersist()
 
 
 def report_write(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,18 +46,22 @@ def portfolio_members(portfolios: DataFrame) -> DataFrame:
     )
 
 
-def _column_map(columns: Iterable[str]) -> Column:
-    args = []
+def column_named(name: Column, columns: Iterable[str]) -> Column:
+    """Value of the column whose name ``name`` holds (NULL for any other name).
+
+    A CASE over the candidate names: cheaper per row than building a map.
+    """
+    out = None
     for c in columns:
-        args += [F.lit(c), F.col(c)]
-    return F.create_map(*args)
+        out = F.when(name == c, F.col(c)) if out is None else out.when(name == c, F.col(c))
+    return out
 
 
 def report_key_column(report_level: Column) -> Column:
     """Value of the column named by ``report_level``; catalog number when it is NULL or empty."""
     names = PRODUCT_COLUMNS + LOCATION_COLUMNS
     level = F.coalesce(null_if_blank(report_level), F.lit("catalog_number"))
-    return F.try_element_at(_column_map(names), level)
+    return column_named(level, names)
 
 
 def member_profile(members: DataFrame) -> Tuple[int, Tuple[str, ...]]:
@@ -131,7 +135,7 @@ def portfolio_scope(
         & (rows["_d_value"] == product["_p_value"]),
         "inner",
     )
-    loc_value = F.try_element_at(_column_map(LOCATION_COLUMNS), F.col("location_level"))
+    loc_value = column_named(F.col("location_level"), LOCATION_COLUMNS)
     in_product = in_product.withColumn("_row_loc", loc_value)
     loc_b = F.broadcast(location) if small else location
     scoped = in_product.join(

@@ -173,3 +173,17 @@ def insights_long(tables: dict) -> "DataFrame":
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def write_insights(spark: SparkSession, tables: dict, path: str) -> DataFrame:
+    """Writes every insight table under ``path`` (one folder per table) and reads them back as one table.
+
+    Each table is its own small job over the shared persisted rollup and
+    panel; the written folders cut the lineage, and a rerun replaces the same
+    folders.  Planning twelve small jobs is much cheaper than adaptively
+    re-planning one union of all of them.
+    """
+    for name, df in tables.items():
+        insights_long({name: df}).drop("insight").write.mode("overwrite").parquet(f"{path}/insight={name}")
+    schema = "portfolio_id string, rank int, record string, insight string"
+    return spark.read.schema(schema).parquet(path).select("portfolio_id", "insight", "rank", "record")

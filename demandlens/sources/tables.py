@@ -22,8 +22,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer input partitions than the cluster has cores.
+
+    A small file written as one row group is read by one task; its rows are
+    then dealt round-robin to every core.  Scans of large inputs already have
+    more partitions than cores and are left alone, so no shuffle is added there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def read_raw_demand(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
