@@ -1,4 +1,4 @@
-"""Small relational helpers: checked broadcasts and per-group top-k."""
+"""Small relational helpers: per-group ranking and top-k, null-safe semi-joins."""
 
 from __future__ import annotations
 
@@ -9,21 +9,12 @@ from pyspark.sql import functions as F
 
 PID = "portfolio_id"
 
-# Largest side, in rows, that is broadcast on purpose.  Above it the join
-# falls back to a shuffle join (and AQE may still broadcast at run time).
+# Largest portfolio member list, in rows, that is broadcast on purpose.
+# Above it the scope joins fall back to shuffle joins (and AQE may still
+# broadcast at run time).
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Meant for tables derived from the portfolio definitions, whose size does
-    not grow with the demand data; the check reads at most ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ranked(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Adds a 1-based ``row_number`` over ``order`` within each ``partition`` group."""
     w = Window.partitionBy(*partition).orderBy(*order)
@@ -51,7 +42,3 @@ def semi_join(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFra
     """Rows of ``df`` whose ``keys`` occur in ``keys_df``; NULL keys match NULL."""
     l, r = df.alias("_l"), keys_df.select(*keys).alias("_r")
     return l.join(r, null_safe_keys(l, r, keys), "left_semi")
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
