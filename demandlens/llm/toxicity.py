@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandlens.llm.common import staged, table, window_hashes
 
 WORD = re.compile(r"[^\W\d_]+")
-ORDER, DISCOUNT = 5, 0.75
+ORDER, DISCOUNT = 4, 1.0
 START, END = 2, "\x03"
 #: The model sent to the executors has this many slots of 4 bytes for letter sequences, and as many for contexts.
 SLOTS = 1 << 20
@@ -69,7 +69,7 @@ def log_ratios(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
     over = Window.partitionBy
     sums = counts.withColumn("kinds", F.count("*").over(over("low", "low_context")))
-    shared = (F.col("kinds") - DISCOUNT) / F.count("*").over(over("low_context")) + 1e-4
+    shared = (F.col("kinds") - 0.75) / F.count("*").over(over("low_context")) + 1e-4
     sums = sums.withColumn("shared", F.least(shared, F.lit(1.0)))
     for name in ("toxic", "ordinary"):
         total, kinds = F.sum(name).over(over("context")), F.count_if(F.col(name) > 0).over(over("context"))
