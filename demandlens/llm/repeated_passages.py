@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.llm.blocks import block_rows, in_blocks
 from demandlens.llm.common import WordHashes, mixed, staged, table, window_hashes
 from demandlens.llm.word_index import WordIndex
-from demandlens.sources.workspace import run_dir
 
 #: Words of the sequences that anchor a window.
 GRAM = 8
-#: Bytes of text in a block, and words in the index of one shard.
-BLOCK, SHARD = 12 << 20, 4_000_000
+#: Words in the index of one shard.
+SHARD = 4_000_000
 #: Bits of the table of frequent sequences, and documents sampled to fill it.  They only balance the shards.
 TABLE_BITS, SAMPLE = 1 << 23, 20_000
 LONGEST_RUN = 256
@@ -67,9 +64,7 @@ class Block:
     """Some documents of the staged copy, which every pass reads in the same order."""
 
     def __init__(self, path: str, group: int, width: int, hashes: WordHashes, frequent: np.ndarray):
-        store, place = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-        with store.open_input_file(place) as file:
-            rows = pq.ParquetFile(file).read_row_group(group)
+        rows = block_rows(path, group)
         self.ids, self.texts = rows["doc_id"], rows["text"].to_pylist()
         self.sizes = np.zeros(len(self.texts), np.int64)
         words, keys, twice, starts, at = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, bool)], [np.empty(0, np.int64)], 0
@@ -156,21 +151,10 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "d
     if not 2 * GRAM <= width <= int(PLACES):
         raise ValueError(f"passages need {2 * GRAM} to {int(PLACES)} words")
     spark = docs.sparkSession
-    copy = run_dir(spark, "passage_blocks")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    texts.write.option("parquet.block.size", BLOCK).option("compression", "zstd").parquet(copy)
-    texts = spark.read.schema(texts.schema).parquet(copy)
+    texts, blocks = in_blocks(texts)
     everywhere = spark.sparkContext.broadcast(_frequent(texts))
 
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path in batch["path"]:
-                store, place = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-                with store.open_input_file(place) as file:
-                    yield pd.DataFrame({"path": path, "part": range(pq.ParquetFile(file).num_row_groups)})
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(copy).select("path")
-    blocks = staged(files.mapInPandas(groups, "path string, part int"), "blocks")
     count = max(1, blocks.count())
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

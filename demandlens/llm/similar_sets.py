@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.llm.blocks import block_rows, in_blocks
 from demandlens.llm.common import WordHashes, mixed, staged, table, window_hashes
 from demandlens.llm.components import components
 
@@ -17,8 +19,8 @@ from demandlens.llm.components import components
 BAND = 4
 #: The chance to miss a link of exactly the smallest similarity.
 MISS = 1e-12
-#: Shingles that one task compares at once; larger groups are split into blocks of about this size.
-BLOCK = 4_000_000
+#: Shingles that one task compares at once; what meets at one centre is split into groups of about this size.
+GROUP = 4_000_000
 LEAF, BITS = 16, 2048
 
 
@@ -128,8 +130,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rules out pairs by sizes and bitmaps, and pairs that are already connected are
     skipped, so that thousands of near copies cost one comparison each.
 
-    A centre with very many documents is split into blocks, each with the centre
-    itself; documents that do not connect to it there are compared with all blocks.
+    What meets at a centre with very many documents is split into groups, each with
+    the centre itself; documents that do not connect to it are compared with all
+    groups.  Texts stay in place and only sets of documents that meet are shuffled.
 
     Words are split at ASCII white space and A-Z is lower-cased.  Null, empty and
     blank texts have no shingles and link with nothing.  Ids must be integers and
@@ -141,17 +144,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     factors = np.random.default_rng(1).integers(0, 1 << 63, bands * BAND, np.uint64) * np.uint64(2) + np.uint64(1)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
+    _, blocks = in_blocks(texts)
+    count = max(1, blocks.count())
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                s = shingle_set(text, width, hashes)
-                total = [int((s * np.uint64(k)).sum().view(np.int64)) if k == 1 else int(mixed(s + np.uint64(k)).sum().view(np.int64)) for k in (1, 3)]
-                rows.append((len(s), *total, band_keys(s, factors) if len(s) > 1 else np.empty(0, np.int64)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands"]).assign(doc_id=batch["doc_id"].array)
-
-    sets = staged(texts.mapInPandas(describe, "n_shingles long, set_a long, set_b long, bands array<long>, doc_id long"), "sets")
+            for path, part in batch.itertuples(index=False):
+                table = block_rows(path, part)
+                rows = []
+                for doc, text in zip(table["doc_id"].to_pylist(), table["text"], strict=True):
+                    s = shingle_set(text.as_py(), width, hashes)
+                    total = s.sum(dtype=np.uint64), mixed(s + np.uint64(3)).sum(dtype=np.uint64)
+                    rows.append((path, part, doc, len(s), *(int(t.view(np.int64)) for t in total), band_keys(s, factors) if len(s) > 1 else np.empty(0, np.int64)))
+                yield pd.DataFrame(rows, columns=["path", "part", "doc_id", "n_shingles", "set_a", "set_b", "bands"]).astype({"doc_id": "Int64"})
+
+    sets = blocks.repartition(count).mapInPandas(describe, "path string, part int, doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    sets = staged(sets, "sets")
     same = ["n_shingles", "set_a", "set_b"]
     first = staged(sets.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "first_of_equal_sets")
 
@@ -159,42 +168,49 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = staged(ones.select("doc_id", F.posexplode("bands").alias("band", "key")), "band_keys")
     buckets = keys.groupBy("band", "key").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = keys.join(staged(buckets, "buckets"), ["band", "key"]).select("centre", "doc_id").distinct()
-    met = staged(met.join(sets.select("doc_id", "n_shingles").distinct(), "doc_id"), "met")
-    blocks = met.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    met = staged(met.join(blocks, "centre"), "met_blocks")
+    met = staged(met.join(sets.select("doc_id", "path", "part", "n_shingles").distinct(), "doc_id"), "met")
+    sizes = met.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / GROUP).cast("int").alias("groups"))
+    met = staged(met.join(sizes, "centre"), "met_groups")
 
     def compare(members: DataFrame) -> DataFrame:
-        """Connect documents (centre, block, doc_id) within each block; the result has their group's first document."""
-        places = members.groupBy("doc_id").agg(F.collect_list(F.struct("centre", "block")).alias("places"))
-        found = texts.join(staged(places, "places"), "doc_id")
+        """Connect documents (path, part, doc_id, centre, group) within each group; the result has the first document of each connection."""
+        members = members.groupBy("path", "part").agg(F.collect_list(F.struct("doc_id", "centre", "group")).alias("members"))
+        members = staged(members, "members")
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = WordHashes()
             for batch in batches:
-                for i in range(0, len(batch), 256):
-                    rows = []
-                    for doc, text, places in batch[["doc_id", "text", "places"]].iloc[i : i + 256].itertuples(index=False):
-                        packed = shingle_set(text, width, hashes).tobytes()
-                        rows += [(p["centre"], p["block"], doc, packed) for p in places]
-                    yield pd.DataFrame(rows, columns=["centre", "block", "doc_id", "shingles"])
+                for path, part, members in batch.itertuples(index=False):
+                    places = defaultdict(list)
+                    for m in members:
+                        places[m["doc_id"]].append((m["centre"], m["group"]))
+                    table, rows = block_rows(path, part), []
+                    for doc, text in zip(table["doc_id"].to_pylist(), table["text"], strict=True):
+                        if doc in places:
+                            packed = shingle_set(text.as_py(), width, hashes).tobytes()
+                            rows += [(*place, doc, packed) for place in places[doc]]
+                        if len(rows) > 500:
+                            yield pd.DataFrame(rows, columns=["centre", "group", "doc_id", "shingles"])
+                            rows = []
+                    yield pd.DataFrame(rows, columns=["centre", "group", "doc_id", "shingles"])
 
         def connect(group: pd.DataFrame) -> pd.DataFrame:
             group = group.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
             group["linked"] = group["doc_id"].to_numpy()[linked([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)]
             return group[["centre", "doc_id", "linked"]]
 
-        sent = found.mapInPandas(send, "centre long, block int, doc_id long, shingles binary")
-        return staged(sent.groupBy("centre", "block").applyInPandas(connect, "centre long, doc_id long, linked long"), "links")
+        sent = members.repartition(count).mapInPandas(send, "centre long, group int, doc_id long, shingles binary")
+        return staged(sent.groupBy("centre", "group").applyInPandas(connect, "centre long, doc_id long, linked long"), "links")
 
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    links = compare(met.select("centre", "doc_id", F.explode(own).alias("block")))
-    split = met.filter("blocks > 1")
+    place, group = ["path", "part", "doc_id", "centre"], F.pmod(F.xxhash64("doc_id"), F.col("groups")).cast("int")
+    every = F.sequence(F.lit(0), F.col("groups") - 1)
+    own = F.when(F.col("doc_id") == F.col("centre"), every).otherwise(F.array(group))
+    links = compare(met.select(*place, F.explode(own).alias("group")))
+    split = met.filter("groups > 1")
     if not split.isEmpty():
-        apart = links.filter("linked <> centre").join(split, ["centre", "doc_id"]).select("centre", "doc_id", every.alias("block"))
+        apart = split.join(links.filter("linked <> centre").select("centre", "doc_id").distinct(), ["centre", "doc_id"]).select(*place, F.explode(every).alias("group"))
         apart = staged(apart, "apart")
-        around = split.join(apart.select("centre").distinct(), "centre").select("centre", "doc_id", block.alias("block"))
+        around = split.join(apart.select("centre").distinct(), "centre").select(*place, group.alias("group"))
         links = links.unionByName(compare(apart.union(around).distinct()))
 
     groups = components(links.select(F.col("doc_id").alias("a"), F.col("linked").alias("b")))
