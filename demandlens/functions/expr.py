@@ -134,3 +134,8 @@ def format_qty(x: ColumnLike) -> Column:
 def null_if_blank(x: ColumnLike) -> Column:
     x = col(x)
     return F.when(x.isNull() | (x == ""), F.lit(None).cast("string")).otherwise(x)
+
+
+def stripped(name: str) -> Column:
+    """The column without white space of any kind at its ends."""
+    return F.regexp_replace(F.col(name), r"^\s+|\s+$", "")

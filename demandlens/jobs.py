@@ -11,6 +11,7 @@ in :mod:`demandlens.operators`, :mod:`demandlens.plans`,
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -411,31 +412,27 @@ def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, tables_dir: str, first="2023-07-01", last="2024-07-01",
-                     store: Optional[str] = None) -> DataFrame:
+                     store: Optional[str] = None, run: Optional[str] = None) -> DataFrame:
     """Rebuilds the history month by month, as if the monthly run had happened each month.
 
     Each month's slices are written before the next month starts and a
-    progress marker follows them, so a restart on the same ``store`` resumes
-    at the first month not yet done.  The report-month independent rollup is
-    computed once and kept for all months.
+    progress marker follows them.  A restart on the same ``store`` with the same
+    ``run`` name resumes at the first month not yet done; any other run rebuilds
+    all months.  The report-month independent rollup is computed once.
     """
     if store is None:
         store = _history_store(spark, tables_dir, "history-backfill")
-    progress = f"{store}/_progress"
+    progress = f"{store}/_progress/{run or uuid.uuid4().hex}"
     done = stores.done_months(spark, progress)
     base = analysis(spark, tables_dir)
-    sums = base.rollup_sums.persist()
-    try:
-        month = report_month(first)
-        while month <= report_month(last):
-            if month not in done:
-                a = PortfolioAnalysis(base.demand, base.portfolios, as_of=month, rollup_sums=sums)
-                rows = stores.history_rows(a.panel, month, _dt.datetime.now().replace(microsecond=0))
-                stores.upsert_history(spark, store, rows, a.portfolios, month)
-                stores.record_progress(spark, progress, month)
-            month = add_months(month, 1)
-    finally:
-        sums.unpersist()
+    month = report_month(first)
+    while month <= report_month(last):
+        if month not in done:
+            a = PortfolioAnalysis(base.demand, base.portfolios, as_of=month, rollup_sums=base.rollup_sums)
+            rows = stores.history_rows(a.panel, month, _dt.datetime.now().replace(microsecond=0))
+            stores.upsert_history(spark, store, rows, a.portfolios, month)
+            stores.record_progress(spark, progress, month)
+        month = add_months(month, 1)
     return stores.read_history_store(spark, store)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions import sqltext as _q
-from demandlens.functions.expr import accuracy, month_between, month_is, ratio, report_month
+from demandlens.functions.expr import accuracy, month_between, month_is, ratio, report_month, stripped
 from demandlens.operators.common import PID
 from demandlens.operators.rollup import DEFAULT_AS_OF
 
@@ -52,7 +52,7 @@ def dataset_accuracy_trend(demand: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def location_accuracy(demand: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Accuracy per dataset, country and closed month; country trimmed and upper-cased."""
-    rows = closed_scored_rows(demand, as_of).withColumn("country", F.upper(F.trim(F.col("country"))))
+    rows = closed_scored_rows(demand, as_of).withColumn("country", F.upper(stripped("country")))
     return _with_accuracy(rows.groupBy("dataset", "country", "month").agg(*_accuracy_aggs()))
 
 
@@ -173,7 +173,7 @@ DATASET_ACCURACY_TREND_SQL = (
     f"SELECT *, {_ACC_OUT} FROM g"
 )
 LOCATION_ACCURACY_SQL = (
-    f"WITH {_CONFORMED_ONLY}, {_CLOSED}, g AS (SELECT dataset, upper(trim(country)) AS country, month, {_ACC_COLS} "
+    f"WITH {_CONFORMED_ONLY}, {_CLOSED}, g AS (SELECT dataset, upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country, month, {_ACC_COLS} "
     f"FROM closed GROUP BY ALL) SELECT *, {_ACC_OUT} FROM g"
 )
 HIERARCHY_ACCURACY_ROLLUP_SQL = (

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def dataset_distinct_items_approx(demand: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -21,50 +17,13 @@ def dataset_distinct_items_approx(demand: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-_CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("dataset", T.StringType()),
-    T.StructField("catalog_number", T.StringType()),
-])
-
-
-def _local_heavy(threshold: float):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = ["dataset", "catalog_number"]
-        partial = []
-        for b in batches:
-            if len(b):
-                b = b.assign(volume=b["actual"].abs())
-                partial.append(b.groupby(keys, dropna=False, sort=False)["volume"].sum().reset_index())
-        if not partial:
-            return
-        per_item = pd.concat(partial, ignore_index=True).groupby(keys, dropna=False, sort=False)["volume"].sum()
-        per_item = per_item.reset_index()
-        totals = per_item.groupby("dataset", sort=False)["volume"].transform("sum")
-        heavy = per_item[(totals > 0) & (per_item["volume"] >= threshold * totals)]
-        yield heavy[["dataset", "catalog_number"]]
-
-    return find
-
-
 def heavy_items_approx(demand: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Items carrying at least ``min_share`` of their dataset's absolute order volume.
+    """Items carrying at least ``min_share`` of their dataset's absolute order volume; exact.
 
-    Exact, in two light passes.  An item at or above the share overall is at
-    or above it in at least one input partition, so each partition proposes
-    its own local heavy items (at most ``1/min_share`` per dataset); only
-    those candidates are then summed exactly and compared with the dataset
-    total.  The shuffle carries candidates and per-dataset totals, never one
-    row per item.
+    Volumes are summed per item before the shuffle, then once more per dataset.
     """
-    rows = demand.filter(F.col("actual").isNotNull()).select("dataset", "catalog_number", "actual")
-    candidates = rows.mapInPandas(_local_heavy(min_share), _CANDIDATE_SCHEMA).distinct()
-    totals = rows.groupBy("dataset").agg(F.sum(F.abs("actual")).alias("_total"))
-    r, c = rows.alias("r"), candidates.alias("c")
-    cand_rows = r.join(
-        c, (F.col("r.dataset") == F.col("c.dataset")) & F.col("r.catalog_number").eqNullSafe(F.col("c.catalog_number")),
-        "left_semi",
-    )
-    volumes = cand_rows.groupBy("dataset", "catalog_number").agg(F.sum(F.abs("actual")).alias("_volume"))
-    out = volumes.join(totals, "dataset").filter(F.col("_total") > 0)
-    out = out.withColumn("share", F.col("_volume") / F.col("_total"))
-    return out.filter(F.col("share") >= min_share).select("dataset", "catalog_number", "share")
+    rows = demand.filter(F.col("actual").isNotNull())
+    volumes = rows.groupBy("dataset", "catalog_number").agg(F.sum(F.abs("actual")).alias("_volume"))
+    totals = volumes.groupBy("dataset").agg(F.sum("_volume").alias("_total")).filter("_total > 0")
+    share = F.col("_volume") / F.col("_total")
+    return volumes.join(totals, "dataset").filter(share >= min_share).select("dataset", "catalog_number", share.alias("share"))

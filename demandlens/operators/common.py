@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 PID = "portfolio_id"
 
-# Largest portfolio member list, in rows, that is broadcast on purpose.
-# Above it the scope joins fall back to shuffle joins (and AQE may still
-# broadcast at run time).
-BROADCAST_MAX_ROWS = 200_000
-
 
 def ranked(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Adds a 1-based ``row_number`` over ``order`` within each ``partition`` group."""

@@ -1,10 +1,9 @@
 """Item rollup: scoped demand summed across locations, and the top-item cap.
 
-The rollup is the one large shuffle of a portfolio run.  Scoped rows are
-first pre-aggregated to ``(portfolio, franchise, item, level 7, level 5,
-level 6, month)``; the brand-level choice and the final rollup both read that
-much smaller result, so the demand scan and its shuffle happen once (the
-exchange is reused).
+The rollup is the one large shuffle of a portfolio run.  :func:`item_sums`
+pre-aggregates scoped rows to ``(portfolio, franchise, item, level 7, level 5,
+level 6, month)``.  The brand-level choice and the final rollup both read that
+much smaller result; write it once, and demand is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ def item_rollup(
     countries cancel.  A measure that is NULL on every row of a group sums to 0.
     ``brand`` is level 5 or level 6 as :func:`choose_brand_level` decides.
     """
-    return with_blended(rollup_sums(scoped, override_pairs, min_brand_members), as_of)
+    return with_blended(rollup_sums(item_sums(scoped, override_pairs), min_brand_members), as_of)
 
 
 def with_blended(sums: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -50,22 +49,17 @@ def with_blended(sums: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return sums.withColumn("blended", blended("month", as_of))
 
 
-def rollup_sums(
-    scoped: DataFrame,
-    override_pairs: Sequence[Tuple[str, str]] = (),
-    min_brand_members: int = 10,
-) -> DataFrame:
-    """The rollup without ``blended``; it does not depend on the report month."""
-    flags = [F.bool_or(override_hit(override_pairs)).alias("_override")] if override_pairs else []
-    pre = scoped.groupBy(PID, "franchise", "report_key", "level7", "level5", "level6", "month").agg(
-        *[F.sum(m).alias(m) for m in QUANTITY_MEASURES], *flags
+def item_sums(scoped: DataFrame, override_pairs: Sequence[Tuple[str, str]] = ()) -> DataFrame:
+    """Scoped rows summed across locations, with both candidate brand levels and the override flag."""
+    return scoped.groupBy(PID, "franchise", "report_key", "level7", "level5", "level6", "month").agg(
+        *[F.sum(m).alias(m) for m in QUANTITY_MEASURES], F.bool_or(override_hit(override_pairs)).alias("_override")
     )
-    # The brand-level choice reads every column of ``pre`` (through a hash it
-    # then ignores), so column pruning leaves both uses of ``pre`` identical
-    # and Spark reuses one exchange: demand is scanned and shuffled once.
-    everything = F.max(F.hash(*pre.columns))
-    choice = choose_brand_level(pre, min_brand_members, flag="_override" if flags else None, keep_alive=everything)
-    with_brand = pre.join(choice.select(PID, "brand_level"), PID).withColumn(
+
+
+def rollup_sums(sums: DataFrame, min_brand_members: int = 10) -> DataFrame:
+    """The rollup of :func:`item_sums` rows without ``blended``; it does not depend on the report month."""
+    choice = choose_brand_level(sums, min_brand_members)
+    with_brand = sums.join(choice.select(PID, "brand_level"), PID).withColumn(
         "brand", F.when(F.col("brand_level") == "level6", F.col("level6")).otherwise(F.col("level5"))
     )
     return with_brand.groupBy(*ROLLUP_KEYS).agg(

@@ -3,7 +3,7 @@
 A portfolio names its own filter columns (``product_level`` and
 ``location_level``) as data.  Instead of an ``OR`` over candidate columns,
 which would plan a nested-loop join, each demand row is expanded into its
-``(product level, value)`` pairs and equi-joined to the broadcast member
+``(product level, value)`` pairs and equi-joined to the member
 list; the location test is a second equi-join on the value that the
 portfolio's location column holds.  Overlapping portfolios each get their
 own copy of a row.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions import sqltext as _q
 from demandlens.functions.expr import null_if_blank, split_list
-from demandlens.operators.common import BROADCAST_MAX_ROWS, PID
+from demandlens.operators.common import PID
 from demandlens.sources.schemas import LOCATION_COLUMNS, PRODUCT_COLUMNS, QUANTITY_MEASURES
 
 SCOPE_COLUMNS = (
@@ -64,18 +64,10 @@ def report_key_column(report_level: Column) -> Column:
     return column_named(level, names)
 
 
-def member_profile(members: DataFrame) -> Tuple[int, Tuple[str, ...]]:
-    """Number of member rows and the product columns filtered on, in one small job.
-
-    Member rows come from the portfolio definitions, so their number does not
-    grow with the demand data; it is still checked before broadcasting them.
-    """
-    row = members.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set(F.when(F.col("side") == "product", F.col("level"))).alias("levels"),
-    ).collect()[0]
-    found = set(row["levels"] or [])
-    return int(row["n"]), tuple(c for c in PRODUCT_COLUMNS if c in found)
+def filtered_levels(members: DataFrame) -> Tuple[str, ...]:
+    """The product columns that portfolios filter on."""
+    levels = members.filter(F.col("side") == "product").agg(F.collect_set("level")).first()[0]
+    return tuple(c for c in PRODUCT_COLUMNS if c in levels)
 
 
 def portfolio_scope(
@@ -100,9 +92,7 @@ def portfolio_scope(
         "report_level",
     )
     members = portfolio_members(portfolios)
-    n_members, found_levels = member_profile(members)
-    levels = tuple(product_levels) if product_levels is not None else found_levels
-    small = n_members <= BROADCAST_MAX_ROWS
+    levels = tuple(product_levels) if product_levels is not None else filtered_levels(members)
     product = (
         members.filter(F.col("side") == "product")
         .join(info, PID)
@@ -129,7 +119,7 @@ def portfolio_scope(
         )
 
     in_product = rows.join(
-        F.broadcast(product) if small else product,
+        product,
         (rows["dataset"] == product["_p_dataset"])
         & (rows["_d_level"] == product["_p_level"])
         & (rows["_d_value"] == product["_p_value"]),
@@ -137,10 +127,9 @@ def portfolio_scope(
     )
     loc_value = column_named(F.col("location_level"), LOCATION_COLUMNS)
     in_product = in_product.withColumn("_row_loc", loc_value)
-    loc_b = F.broadcast(location) if small else location
     scoped = in_product.join(
-        loc_b,
-        (in_product[PID] == loc_b["_l_pid"]) & (in_product["_row_loc"] == loc_b["_l_value"]),
+        location,
+        (in_product[PID] == location["_l_pid"]) & (in_product["_row_loc"] == location["_l_value"]),
         "inner",
     )
     convert = F.col("convert_uom") == 1
@@ -163,28 +152,20 @@ def override_hit(pairs: Sequence[Tuple[str, str]]) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-def choose_brand_level(level5_rows: DataFrame, min_members: int = 10, flag: Optional[str] = "_override",
-                       keep_alive: Optional[Column] = None) -> DataFrame:
+def choose_brand_level(level5_rows: DataFrame, min_members: int = 10) -> DataFrame:
     """Per portfolio: ``level6`` when it has fewer than ``min_members`` distinct level-5 values
     (NULL counting as one) or any row hit an override pair; else ``level5``.
 
-    ``level5_rows`` carries ``portfolio_id``, ``level5`` and, unless ``flag`` is None, a boolean ``flag``;
-    ``keep_alive`` is an extra aggregate the result does not use.
+    ``level5_rows`` carries ``portfolio_id``, ``level5`` and a boolean ``_override``.
     """
-    extra = [keep_alive.alias("_keep")] if keep_alive is not None else []
     counts = level5_rows.groupBy(PID).agg(
         (F.count_distinct("level5") + F.max(F.col("level5").isNull().cast("int"))).cast("long").alias("level5_count"),
-        (F.bool_or(F.col(flag)) if flag else F.lit(False)).alias("_forced"),
-        *extra,
+        F.bool_or("_override").alias("_forced"),
     )
-    # ``least(x, 0) > 0`` is always false, but the optimizer cannot prove it,
-    # so the ``keep_alive`` aggregate (and every input column it reads) survives
-    # column pruning.
-    never = (F.least(F.coalesce(F.col("_keep"), F.lit(0)), F.lit(0)) > 0) if extra else F.lit(False)
     return counts.select(
         PID,
         "level5_count",
-        F.when((F.col("level5_count") < min_members) | F.col("_forced") | never, F.lit("level6"))
+        F.when((F.col("level5_count") < min_members) | F.col("_forced"), F.lit("level6"))
         .otherwise(F.lit("level5"))
         .alias("brand_level"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.functions.expr import stripped
 from demandlens.operators.common import ranked
 
 LOG_COLUMNS = ("event_id", "type", "catalog_number", "title", "section", "created_at")
@@ -17,7 +18,7 @@ LOG_COLUMNS = ("event_id", "type", "catalog_number", "title", "section", "create
 
 def usage_events_kept(events: DataFrame, min_x: int = 90) -> DataFrame:
     """Normalised ``type`` and the copy / far-right click filter, without de-duplication."""
-    typed = events.withColumn("type", F.lower(F.trim(F.col("event_type"))))
+    typed = events.withColumn("type", F.lower(stripped("event_type")))
     keep = (F.col("type") == "copy") | ((F.col("type") == "click") & (F.col("x") > min_x))
     return typed.filter(F.coalesce(keep, F.lit(False))).select(*LOG_COLUMNS)
 
@@ -64,8 +65,8 @@ def usage_daily_counts(log: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the tests.
 _LOG_CTE = (
-    "log AS (SELECT DISTINCT ON (event_id) event_id, lower(trim(event_type)) AS type, catalog_number, title, section, "
-    "created_at FROM usage_events WHERE lower(trim(event_type)) = 'copy' OR (lower(trim(event_type)) = 'click' "
+    "log AS (SELECT DISTINCT ON (event_id) event_id, lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) AS type, catalog_number, title, section, "
+    "created_at FROM usage_events WHERE lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) = 'copy' OR (lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) = 'click' "
     "AND x > 90))"
 )
 USAGE_LOG_INGEST_SQL = f"WITH {_LOG_CTE} SELECT * FROM log"

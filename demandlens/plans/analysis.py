@@ -10,9 +10,10 @@ needs them::
     forecast errors -> brand accuracy -> scorecard -> brand charts
                                       -> contribution -> error-heavy chart
 
-Every attribute is a DataFrame built on first use; nothing runs until an
-action.  ``persist_shared()`` keeps the rollup and the panel for runs that
-read them many times.
+Every attribute is a DataFrame built on first use.  The rollup is written to the
+shared folder when first needed, so each analysis scans and shuffles demand once;
+all else is lazy.  ``persist_shared()`` keeps the forecast errors and the panel
+for runs that read them many times.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.operators import brands, insights, metrics, rollup, scope
 from demandlens.operators.rollup import DEFAULT_AS_OF
 from demandlens.sources.tables import read_demand, read_portfolios, table_path
+from demandlens.sources.workspace import staged
 
 
 class PortfolioAnalysis:
@@ -69,7 +71,8 @@ class PortfolioAnalysis:
         """The report-month independent rollup; pass it in to share it across report months."""
         if self._rollup_sums is not None:
             return self._rollup_sums
-        return rollup.rollup_sums(self.scoped, self.override_pairs)
+        sums = staged(rollup.item_sums(self.scoped, self.override_pairs), "item-sums")
+        return staged(rollup.rollup_sums(sums), "item-rollup")
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -120,16 +123,16 @@ class PortfolioAnalysis:
         return insights.growth_shifts(self.growth, self.depth, self.as_of)
 
     def persist_shared(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "PortfolioAnalysis":
-        """Keeps the rollup and the scored panel, which most results read.
+        """Keeps the forecast errors and the scored panel, which most results read.
 
         Persisted blocks are recomputed from lineage if an executor is lost.
         """
-        self.__dict__["rollup"] = self.rollup.persist(level)
+        self.__dict__["errors"] = self.errors.persist(level)
         self.__dict__["panel"] = self.panel.persist(level)
         return self
 
     def unpersist(self) -> None:
-        for name in ("rollup", "panel"):
+        for name in ("errors", "panel"):
             df = self.__dict__.get(name)
             if df is not None:
                 df.unpersist()

@@ -18,7 +18,8 @@ splits a hot partition instead of sending it to one task.
 from __future__ import annotations
 
 import datetime as _dt
-from typing import Iterable, Optional
+from typing import Iterable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from demandlens.functions.expr import add_months, as_date, report_month
 from demandlens.sources import schemas as S
 from demandlens.sources.tables import conform, quarantined
+from demandlens.sources.workspace import staged
 
 PLACEHOLDER = "_placeholder"
 
@@ -93,38 +95,33 @@ def read_demand_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def refresh_demand(
-    spark: SparkSession, store: str, extract: DataFrame, dataset: str, as_of, last_month="2025-12-01",
-    has_stored_rows: Optional[bool] = None,
+    spark: SparkSession, store: str, extract: DataFrame, dataset: str, as_of
 ) -> None:
     """Refreshes dataset ``dataset``: stored months through ``M-2`` stay, later months come from ``extract``.
 
-    Only partitions of ``dataset`` after ``M-2`` are written; months up to
-    ``last_month`` that the extract no longer has are emptied.  When the store
-    holds nothing of ``dataset`` yet, every extract month is written.
+    Only partitions of ``dataset`` after ``M-2`` are written; stored months that
+    the extract no longer has are emptied.  When the store holds nothing of
+    ``dataset`` yet, every extract month is written.  Markers around such a first
+    load make a later run repeat it in full if it was stopped part way.
     """
     keep_through = add_months(report_month(as_of), -2)
-    if has_stored_rows is None:
-        has_stored_rows = bool(
-            read_demand_store(spark, store).filter(F.col("dataset") == dataset).limit(1).count()
-        ) if _exists(spark, store) else False
     rows = extract.filter(F.col("dataset") == dataset)
-    if has_stored_rows:
-        rows = rows.filter(F.col("month") > F.lit(keep_through))
-        months = []
-        m = add_months(keep_through, 1)
-        end = report_month(last_month)
-        while m <= end:
-            months.append((dataset, m))
-            m = add_months(m, 1)
-        keys = spark.createDataFrame(months, "dataset string, month date") if months else None
-        if keys is not None:
-            present = rows.select("dataset", "month").distinct()
-            empty = keys.join(present, ["dataset", "month"], "left_anti")
-            ph = _placeholders(spark, empty, DEMAND_STORE)
-            data = rows.select(*S.DEMAND_COLUMNS).withColumn(PLACEHOLDER, F.lit(False)).select(*DEMAND_STORE.fieldNames())
-            _write_partitions(data.unionByName(ph), store, DEMAND_PARTITIONS)
-            return
-    write_demand_rows(rows, store)
+    begun, finished = (f"{store}/_first_load/{state}/{quote(dataset, safe='')}" for state in ("begun", "finished"))
+    stored = read_demand_store(spark, store).filter(F.col("dataset") == dataset) if _exists(spark, store) else None
+    broken_off = _exists(spark, begun) and not _exists(spark, finished)
+    if stored is None or broken_off or stored.isEmpty():
+        mark = spark.range(1)
+        mark.write.mode("overwrite").parquet(begun)
+        write_demand_rows(rows, store)
+        mark.write.mode("overwrite").parquet(finished)
+        return
+    rows = rows.filter(F.col("month") > F.lit(keep_through))
+    months = stored.filter(F.col("month") > F.lit(keep_through)).select("dataset", "month").distinct()
+    empty = months.join(rows.select("dataset", "month").distinct(), ["dataset", "month"], "left_anti")
+    # Written first: the store is read for its months while its partitions are about to be replaced.
+    ph = staged(_placeholders(spark, empty, DEMAND_STORE), "emptied-months")
+    data = rows.select(*S.DEMAND_COLUMNS).withColumn(PLACEHOLDER, F.lit(False)).select(*DEMAND_STORE.fieldNames())
+    _write_partitions(data.unionByName(ph), store, DEMAND_PARTITIONS)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

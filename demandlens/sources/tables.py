@@ -39,7 +39,6 @@ def read_raw_demand(spark: SparkSession, path: str, format: str = "parquet") ->
             spark.read.schema(S.DEMAND_RAW)
             .option("header", True)
             .option("mode", "FAILFAST")
-            .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("nullValue", "")

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
@@ -61,6 +62,42 @@ def test_refresh_keeps_old_months_and_replaces_later_ones(spark, sf001):
         assert_same(got, con, want)
 
 
+def _demand(spark, rows):
+    """Made-up demand: dataset, month and actual; all other columns are NULL."""
+    named = [{"dataset": d, "month": dt.date.fromisoformat(m), "actual": v} for d, m, v in rows]
+    kinds = {f.name: f.dataType.simpleString() for f in stores.DEMAND_STORE}
+    return spark.createDataFrame(
+        [tuple(r.get(c) for c in DEMAND_COLUMNS) for r in named], ", ".join(f"{c} {kinds[c]}" for c in DEMAND_COLUMNS)
+    )
+
+
+def _months(spark, store):
+    return sorted((str(r["month"]), r["actual"]) for r in stores.read_demand_store(spark, store).collect())
+
+
+def test_refresh_empties_stored_months_of_any_later_year(spark, tmp_path):
+    store = str(tmp_path / "s")
+    stores.write_demand_rows(_demand(spark, [("d", "2024-05-01", 1.0), ("d", "2024-06-01", 2.0), ("d", "2026-02-01", 3.0)]), store)
+    stores.refresh_demand(spark, store, _demand(spark, [("d", "2024-05-01", 9.0), ("d", "2024-06-01", 8.0)]), "d", "2024-07-01")
+    assert _months(spark, store) == [("2024-05-01", 1.0), ("2024-06-01", 8.0)]
+
+
+def test_a_first_load_that_stopped_is_repeated_in_full(spark, tmp_path, monkeypatch):
+    store, rows = str(tmp_path / "s"), [("d", "2024-01-01", 1.0), ("d", "2024-06-01", 2.0)]
+    write = stores.write_demand_rows
+
+    def stop_early(_, path):
+        write(_demand(spark, rows[1:]), path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stores, "write_demand_rows", stop_early)
+    with pytest.raises(RuntimeError):
+        stores.refresh_demand(spark, store, _demand(spark, rows), "d", "2024-07-01")
+    monkeypatch.setattr(stores, "write_demand_rows", write)
+    stores.refresh_demand(spark, store, _demand(spark, rows), "d", "2024-07-01")
+    assert _months(spark, store) == [("2024-01-01", 1.0), ("2024-06-01", 2.0)]
+
+
 def test_history_upsert_replaces_only_run_slices(spark, sf001):
     got = jobs.history_upsert(spark, sf001).drop("written_at")
     con = duck(sf001)
@@ -81,8 +118,8 @@ def test_history_backfill_resumes_and_is_idempotent(spark, sf0001):
     store = tempfile.mkdtemp(prefix="backfill-", dir=os.environ.get("TMPDIR", "/tmp")) + "/h"
     stores.import_history(read_history(spark, table_path(sf0001, "metric_history")), store)
     # Stop after two months, then resume; then run the whole range again.
-    jobs.history_backfill(spark, sf0001, "2023-07-01", "2023-08-01", store=store)
-    first = jobs.history_backfill(spark, sf0001, "2023-07-01", "2023-10-01", store=store).drop("written_at")
+    jobs.history_backfill(spark, sf0001, "2023-07-01", "2023-08-01", store=store, run="a")
+    first = jobs.history_backfill(spark, sf0001, "2023-07-01", "2023-10-01", store=store, run="a").drop("written_at")
     rows1 = sorted(map(tuple, first.collect()), key=repr)
     fresh = tempfile.mkdtemp(prefix="backfill-", dir=os.environ.get("TMPDIR", "/tmp")) + "/h"
     stores.import_history(read_history(spark, table_path(sf0001, "metric_history")), fresh)
