@@ -11,8 +11,7 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from demandlens.llm.common import staged
-from demandlens.sources.workspace import run_dir
+from demandlens.sources.workspace import run_dir, staged
 
 #: Bytes of text in a block.
 BLOCK = 12 << 20

@@ -1,4 +1,4 @@
-"""Shared helpers: staged tables, ASCII white space, and fast hashes of words and word windows."""
+"""Shared helpers: tables, ASCII white space, and fast hashes of words and word windows."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.sources.workspace import run_dir
-
 #: The white space that separates words: space and the control characters 9 to 13.
 SPACES = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -23,17 +21,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared folder and read it back.
-
-    The written table cuts the lineage: later steps never recompute what led
-    to it, and a lost executor costs only the tasks it was running.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def without_spaces(text: Column) -> Column:
     """The text with every white-space character deleted."""
     for c in SPACES:

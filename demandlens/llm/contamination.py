@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import staged, table, window_hashes
+from demandlens.llm.common import table, window_hashes
+from demandlens.sources.workspace import staged
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n]")
 #: Units of measure that count as such after a number.

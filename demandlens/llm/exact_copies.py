@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import staged, table, without_spaces
+from demandlens.llm.common import table, without_spaces
+from demandlens.sources.workspace import staged
 
 SIZE_KEYS = ["size", "head"]
 FULL_KEYS = [*SIZE_KEYS, "text_sha256"]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import LOWER, SPACES, UPPER, staged, table
+from demandlens.llm.common import LOWER, SPACES, UPPER, table
+from demandlens.sources.workspace import staged
 
 LINE = ["line_hash", "line_check"]
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.llm.blocks import block_rows, in_blocks
-from demandlens.llm.common import WordHashes, mixed, staged, table, window_hashes
+from demandlens.llm.common import WordHashes, mixed, table, window_hashes
 from demandlens.llm.word_index import WordIndex
+from demandlens.sources.workspace import staged
 
 #: Words of the sequences that anchor a window.
 GRAM = 8

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.llm.blocks import block_rows, in_blocks
-from demandlens.llm.common import WordHashes, mixed, staged, table, window_hashes
+from demandlens.llm.common import WordHashes, mixed, table, window_hashes
 from demandlens.llm.components import components
+from demandlens.sources.workspace import staged
 
 #: Minimum hashes in one band; two documents meet if all hashes of any band agree.
 BAND = 4

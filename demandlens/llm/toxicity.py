@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import staged, table, window_hashes
+from demandlens.llm.common import table, window_hashes
+from demandlens.sources.workspace import staged
 
 WORD = re.compile(r"[^\W\d_]+")
 ORDER, DISCOUNT = 4, 1.0

@@ -15,8 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import staged, table
-from demandlens.sources.workspace import run_dir
+from demandlens.llm.common import table
+from demandlens.sources.workspace import run_dir, staged
 
 MEMBER = b"\x1f\x8b\x08"  # how a gzip member begins
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -130,7 +130,7 @@ def _parsed(data: bytes) -> tuple:
     return (
         bare(headers["WARC-Record-ID"]), headers["WARC-Type"], headers.get("WARC-Target-URI"), digest, bare(headers.get("WARC-Refers-To")),
         int(length[1]) if revisit and length else len(payload), None if revisit else payload,
-    )
+    )
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) -> DataFrame:

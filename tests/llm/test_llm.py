@@ -179,5 +179,5 @@ def test_empty_tables(spark):
         exact_copies.exact_copies(docs), repeated_lines.without_repeated_lines(docs), repeated_passages.without_repeated_passages(docs), similar_sets.similar_documents(docs),
         byte_pairs.encode_texts(docs, path), quality.quality_scores(docs, labels), toxicity.toxicity_scores(docs, labels), html_text.main_text(pages),
         contamination.contaminated(docs, table(spark, [], "item_id long, text string")),
-    ]
+    ]
     assert [df.count() for df in results] == [0] * len(results)
