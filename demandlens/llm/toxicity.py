@@ -108,6 +108,18 @@ def fitted(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
+def labelled_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``texts`` joined with their labels in ``known``.
+
+    Labels may be few or as many as the texts.  A first join with the slots that
+    labelled ids fall into, never more than ``SLOTS``, leaves out most texts
+    without a label, so that only the others are shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    likely = texts.withColumn("slot", slot).join(F.broadcast(known.select(slot).distinct()), "slot", "left_semi")
+    return likely.drop("slot").join(known.hint("merge"), "doc_id")
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample_rows: int = 20_000) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) from 0 to 1 by ``labels`` (doc_id, toxic); toxic texts score high.
 
@@ -125,7 +137,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     known = (known.filter(learn_from) if learn_from is not None else known).groupBy("doc_id").agg(F.max(F.col("toxic") == 1).cast("int").alias("toxic"))
     if known.select("toxic").distinct().count() < 2:
         return texts.select("doc_id", F.lit(0.0).alias("score"))
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(letter_counts(texts.join(known, "doc_id"))))
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(letter_counts(labelled_texts(texts, known))))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known_words: dict[str, float] = {}
