@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.functions.expr import add_months, report_month
-from demandlens.operators import accuracy, approx, extract, insights, metrics, quality, rollup, scope, usage
+from demandlens.operators import (
+    accuracy, approx, attention, drift, extract, insights, metrics, quality, rollup, scope, usage,
+)
 from demandlens.operators import history as hist
 from demandlens.operators.rollup import DEFAULT_AS_OF
-from demandlens.plans import report
+from demandlens.plans import report, review
 from demandlens.plans.analysis import PortfolioAnalysis, write_insights
 from demandlens.sources import sinks, stores
-from demandlens.sources.workspace import run_dir
+from demandlens.sources.workspace import run_dir, staged
 from demandlens.sources.tables import (
-    conform, quarantined, read_demand, read_history, read_portfolios, read_raw_demand, read_star, read_usage_events,
-    table_path,
+    conform, quarantined, read_demand, read_history, read_portfolios, read_raw_demand, read_scope_snapshots,
+    read_star, read_usage_events, table_path,
 )
 
 AS_OF = DEFAULT_AS_OF
@@ -50,7 +52,7 @@ def portfolio_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_level_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level 5 or level 6 brands per portfolio."""
-    return analysis(spark, tables_dir).brand_levels
+    return scope.brand_level_choice(analysis(spark, tables_dir).scoped)
 
 
 def item_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,10 +279,43 @@ def portfolio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def portfolio_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of portfolios whose scopes share demand rows."""
-    demand = _demand(spark, tables_dir)
-    demand = demand.withColumn("_row", F.struct(*demand.columns))
+    cells = quality.demand_cells(_demand(spark, tables_dir))
     portfolios = read_portfolios(spark, table_path(tables_dir, "portfolios"))
-    return quality.portfolio_overlap(scope.portfolio_scope(demand, portfolios, extra_columns=["_row"]))
+    return quality.portfolio_overlap(scope.scope_matches(cells, portfolios))
+
+
+def uncovered_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand that no portfolio reviews, by dataset, franchise and country."""
+    cells = staged(quality.demand_cells(_demand(spark, tables_dir)), "demand-cells")
+    portfolios = read_portfolios(spark, table_path(tables_dir, "portfolios"))
+    return quality.uncovered_demand(cells, scope.scope_matches(cells, portfolios))
+
+
+def demand_restatement_check(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Item-months a refresh keeps as stored although the warehouse now shows other orders."""
+    last_kept = add_months(report_month(as_of), -2)
+    stored = _demand(spark, tables_dir, before=add_months(last_kept, 1))
+    facts = extract.star_rows(*read_star(spark, tables_dir), first_month=None, last_month=last_kept)
+    return quality.demand_restatement_check(stored, facts)
+
+
+def portfolio_brand_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands whose level or items changed between a portfolio's recorded report months."""
+    return drift.brand_drift(read_scope_snapshots(spark, table_path(tables_dir, "scope_snapshots")))
+
+
+def report_month_compare(spark: SparkSession, tables_dir: str, as_of=AS_OF, earlier=None) -> DataFrame:
+    """Each portfolio's attention lists of two report months side by side; ``earlier`` is by default the month before."""
+    now = analysis(spark, tables_dir, as_of)
+    before = now.at(earlier or add_months(report_month(as_of), -1))
+    lists = [attention.listed_items(a.write_shared().insight_tables()) for a in (before, now)]
+    return attention.compare_lists(*lists)
+
+
+def attention_uptake(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """How many items of each attention list readers acted on in the report month."""
+    listed = attention.listed_items(analysis(spark, tables_dir, as_of).write_shared().insight_tables())
+    return attention.attention_uptake(listed, _usage_log(spark, tables_dir), as_of)
 
 
 def history_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,28 +368,29 @@ def mail_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One report document per portfolio."""
     a = analysis(spark, tables_dir)
-    return report.report_payload(a.portfolios, a.insight_tables(), a.panel, a.as_of)
+    a.write_shared()
+    return report.report_payload(a.portfolios, a.insight_tables(), a.panel, a.as_of, a.brand_levels)
 
 
 def portfolio_insights_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every insight table and chart dataset for all portfolios, as one long table.
-
-    The rollup and the scored panel are persisted, since twelve results read them.
-    """
-    a = analysis(spark, tables_dir).persist_shared()
-    try:
-        return write_insights(spark, a.insight_tables(), run_dir(spark, "insights"))
-    finally:
-        a.unpersist()
+    """Every insight table and chart dataset for all portfolios, as one long table."""
+    a = analysis(spark, tables_dir).write_shared()
+    return write_insights(spark, a.insight_tables(), run_dir(spark, "insights"))
 
 
 def report_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each portfolio's report document to its own folder and reads the documents back."""
-    a = analysis(spark, tables_dir)
-    docs = report.report_payload(a.portfolios, a.insight_tables(), a.panel, a.as_of)
+    docs = report_payload(spark, tables_dir)
     path = run_dir(spark, "reports")
-    sinks.write_reports(docs, path)
-    return sinks.read_reports(spark, path)
+    sinks.write_documents(docs, path)
+    return sinks.read_documents(spark, path, docs.schema)
+
+
+def monthly_review_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly review end to end; one row per portfolio says what was written for it."""
+    history = _history_store(spark, tables_dir, "review-history")
+    raw = read_raw_demand(spark, table_path(tables_dir, "demand"))
+    return review.monthly_review(spark, analysis(spark, tables_dir), raw, run_dir(spark, "review"), history)
 
 
 # Stores -------------------------------------------------------------------
@@ -405,7 +441,7 @@ def _history_store(spark: SparkSession, tables_dir: str, name: str) -> str:
 def history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces each portfolio's M-1 history slice with the new scored panel rows."""
     store = _history_store(spark, tables_dir, "history-upsert")
-    a = analysis(spark, tables_dir)
+    a = analysis(spark, tables_dir).write_shared()
     rows = stores.history_rows(a.panel, a.as_of, _dt.datetime.now().replace(microsecond=0))
     stores.upsert_history(spark, store, rows, a.portfolios, a.as_of)
     return stores.read_history_store(spark, store)
@@ -428,7 +464,7 @@ def history_backfill(spark: SparkSession, tables_dir: str, first="2023-07-01", l
     month = report_month(first)
     while month <= report_month(last):
         if month not in done:
-            a = PortfolioAnalysis(base.demand, base.portfolios, as_of=month, rollup_sums=base.rollup_sums)
+            a = base.at(month).write_shared()
             rows = stores.history_rows(a.panel, month, _dt.datetime.now().replace(microsecond=0))
             stores.upsert_history(spark, store, rows, a.portfolios, month)
             stores.record_progress(spark, progress, month)

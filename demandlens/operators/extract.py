@@ -26,6 +26,15 @@ from demandlens.sources.schemas import (
 GROUP_COLUMNS = LOCATION_COLUMNS + PRODUCT_COLUMNS + ("month", "item_id", "gim_item_id", "uom")
 
 
+def in_months(fact: DataFrame, first_month, last_month) -> DataFrame:
+    """Facts of ``first_month`` (None: no lower bound) to ``last_month``, both included."""
+    end = _dt.datetime.combine(add_months(as_date(last_month).replace(day=1), 1), _dt.time())
+    facts = fact.filter(F.col("sales_date") < F.lit(end))
+    if first_month is None:
+        return facts
+    return facts.filter(F.col("sales_date") >= F.lit(_dt.datetime.combine(as_date(first_month), _dt.time())))
+
+
 def star_rows(
     fact: DataFrame,
     product: DataFrame,
@@ -38,9 +47,7 @@ def star_rows(
     franchises: Sequence[str] = (),
 ) -> DataFrame:
     """Facts joined to their three dimensions and filtered, one row per fact, with ``month``."""
-    lo = _dt.datetime.combine(as_date(first_month), _dt.time())
-    hi = _dt.datetime.combine(add_months(as_date(last_month).replace(day=1), 1), _dt.time())
-    facts = fact.filter((F.col("sales_date") >= F.lit(lo)) & (F.col("sales_date") < F.lit(hi)))
+    facts = in_months(fact, first_month, last_month)
     prod = product.select("item_key", "item_id", "gim_item_id", *PRODUCT_COLUMNS, "uom")
     if franchises:
         prod = prod.filter(F.col("franchise").isin(*franchises))

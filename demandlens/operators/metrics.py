@@ -58,14 +58,21 @@ def item_month(errors: DataFrame) -> DataFrame:
     )
 
 
-def xyz_segments(panel: DataFrame, as_of=DEFAULT_AS_OF, x_max: float = 0.4, y_max: float = 1.0) -> DataFrame:
+def _with_segment(stats: DataFrame, x_max: float = 0.4, y_max: float = 1.0) -> DataFrame:
+    """X when ``cv <= 0.4``, Y when ``cv <= 1``, otherwise Z, which includes an undefined or infinite ``cv``."""
+    return stats.withColumn("cv", ratio("sd_actual", "mean_actual")).withColumn(
+        "segment",
+        F.when(F.col("cv") <= x_max, F.lit("X")).when(F.col("cv") <= y_max, F.lit("Y")).otherwise(F.lit("Z")),
+    )
+
+
+def xyz_segments(panel: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Demand-variability class per item over ``M-11 .. M0``.
 
     ``cv`` is the sample standard deviation over the mean of ``actual``
-    (missing months are not filled).  X when ``cv <= 0.4``, Y when
-    ``cv <= 1``, otherwise Z, which includes an undefined or infinite ``cv``.
+    (missing months are not filled).
     """
-    stats = (
+    return _with_segment(
         panel.filter(month_between("month", as_of, -11, 0))
         .groupBy(*ITEM)
         .agg(
@@ -73,11 +80,6 @@ def xyz_segments(panel: DataFrame, as_of=DEFAULT_AS_OF, x_max: float = 0.4, y_ma
             F.stddev_samp("actual").alias("sd_actual"),
             F.sum("actual").alias("total_actual"),
         )
-        .withColumn("cv", ratio("sd_actual", "mean_actual"))
-    )
-    return stats.withColumn(
-        "segment",
-        F.when(F.col("cv") <= x_max, F.lit("X")).when(F.col("cv") <= y_max, F.lit("Y")).otherwise(F.lit("Z")),
     )
 
 
@@ -99,34 +101,36 @@ def error_deltas(panel: DataFrame) -> DataFrame:
     return out.select(*ITEM, "month", "df_acc_inc", "stat_acc_inc", "df_err_inc", "stat_err_inc")
 
 
-def trailing_kpis(panel: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3) -> DataFrame:
-    """Per item over the last ``months`` closed months: shares, error ratio, bias, accuracy, FVA.
+TRAILING_SUMS = ("actual", "df_l2", "stat_l2", "df_abs_err", "stat_abs_err")
+SHARED_SUMS = ("actual", "df_abs_err", "stat_abs_err")
+
+
+def _with_kpis(items: DataFrame) -> DataFrame:
+    """Shares, error ratio, bias, accuracy and FVA from an item's ``*_3m`` and its portfolio's ``*_all`` sums."""
+    out = items.withColumn("orders_share", ratio("actual_3m", "actual_all"))
+    for f in FORECASTS:
+        out = out.withColumn(f"{f}_err_share", ratio(f"{f}_abs_err_3m", f"{f}_abs_err_all"))
+    out = out.withColumn("err_ratio", ratio("df_err_share", "orders_share"))
+    for f in FORECASTS:
+        out = out.withColumn(f"{f}_bias_3m", ratio(F.col("actual_3m") - F.col(f"{f}_l2_3m"), "actual_3m"))
+    for f in FORECASTS:
+        out = out.withColumn(f"{f}_acc_3m", accuracy(f"{f}_abs_err_3m", "actual_3m"))
+    return out.withColumn("fva_3m", F.col("df_acc_3m") - F.col("stat_acc_3m"))
+
+
+def trailing_kpis(panel: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per item over the last three closed months: shares, error ratio, bias, accuracy, FVA.
 
     Shares are relative to the panel's items.  The portfolio totals come from
     a window over item-level rows, which the top-item cap bounds.
     """
     items = (
-        panel.filter(month_between("month", as_of, -months, -1))
+        panel.filter(month_between("month", as_of, -3, -1))
         .groupBy(*ITEM)
-        .agg(
-            F.sum("actual").alias("actual_3m"),
-            F.sum("df_l2").alias("df_l2_3m"),
-            F.sum("stat_l2").alias("stat_l2_3m"),
-            F.sum("df_abs_err").alias("df_abs_err_3m"),
-            F.sum("stat_abs_err").alias("stat_abs_err_3m"),
-        )
+        .agg(*[F.sum(c).alias(f"{c}_3m") for c in TRAILING_SUMS])
     )
     whole = Window.partitionBy(PID)
-    out = items.withColumn("orders_share", ratio("actual_3m", F.sum("actual_3m").over(whole)))
-    for f in FORECASTS:
-        out = out.withColumn(f"{f}_err_share", ratio(f"{f}_abs_err_3m", F.sum(f"{f}_abs_err_3m").over(whole)))
-    out = out.withColumn("err_ratio", ratio("df_err_share", "orders_share"))
-    for f in FORECASTS:
-        out = out.withColumn(f"{f}_bias_3m", ratio(F.col("actual_3m") - F.col(f"{f}_l2_3m"), "actual_3m"))
-    for f in FORECASTS:
-        out = out.withColumn(f"{f}_acc_3m", accuracy(f"{f}_abs_err_3m", "actual_3m"))
-    out = out.withColumn("fva_3m", F.col("df_acc_3m") - F.col("stat_acc_3m"))
-    return out.select(
+    return _with_kpis(items.withColumns({f"{c}_all": F.sum(f"{c}_3m").over(whole) for c in SHARED_SUMS})).select(
         *ITEM, "actual_3m", "orders_share", "df_err_share", "stat_err_share", "err_ratio",
         "df_bias_3m", "stat_bias_3m", "df_acc_3m", "stat_acc_3m", "fva_3m",
     )
@@ -145,30 +149,26 @@ PANEL_COLUMNS = (
 def scored_panel(errors: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The item x month table carrying every item metric.
 
-    Segments join by item; trailing KPIs join by item and land only on rows
-    of months ``M-3 .. M-1``; deltas come from a window over the item's months.
-    The panel is bounded by the top-item cap, so these joins stay small.
+    Segments and three-month sums are windows over an item's months, and the
+    totals one window over the portfolio, which the top-item cap bounds; no
+    result is joined back.  Trailing KPIs land only on rows of ``M-3 .. M-1``.
     """
-    base = item_month(errors)
-    seg = xyz_segments(base, as_of).select(*ITEM, "segment")
-    trail = trailing_kpis(base, as_of)
-    b = with_deltas(base).alias("b")
-    s = seg.alias("s")
-    t = trail.alias("t")
-    item_eq = lambda other: (F.col(f"b.{PID}") == F.col(f"{other}.{PID}")) & F.col("b.report_key").eqNullSafe(
-        F.col(f"{other}.report_key")
+    item, whole = Window.partitionBy(*ITEM), Window.partitionBy(PID)
+    in_year = month_between("month", as_of, -11, 0)
+    in_quarter = month_between("month", as_of, -3, -1)
+    year_actual = F.when(in_year, F.col("actual"))
+    recent = lambda c, w: F.sum(F.when(in_quarter, F.col(c))).over(w)
+    panel = with_deltas(item_month(errors)).withColumns({
+        "mean_actual": F.avg(year_actual).over(item),
+        "sd_actual": F.stddev_samp(year_actual).over(item),
+        "_year_months": F.count_if(in_year).over(item),
+        **{f"{c}_3m": recent(c, item) for c in TRAILING_SUMS},
+        **{f"{c}_all": recent(c, whole) for c in SHARED_SUMS},
+    })
+    only_when = {"segment": F.col("_year_months") > 0, **{c: in_quarter for c in TRAILING_COLUMNS}}
+    return _with_kpis(_with_segment(panel)).select(
+        *[F.when(only_when[c], F.col(c)).alias(c) if c in only_when else F.col(c) for c in PANEL_COLUMNS]
     )
-    in3m = month_between(F.col("b.month"), as_of, -3, -1)
-    joined = b.join(s, item_eq("s"), "left").join(t, item_eq("t") & in3m, "left")
-    cols = []
-    for c in PANEL_COLUMNS:
-        if c == "segment":
-            cols.append(F.col("s.segment").alias(c))
-        elif c in TRAILING_COLUMNS:
-            cols.append(F.col(f"t.{c}").alias(c))
-        else:
-            cols.append(F.col(f"b.{c}").alias(c))
-    return joined.select(*cols)
 
 
 def fidelity_scores(rollup: DataFrame, as_of=DEFAULT_AS_OF, horizon: int = 6) -> DataFrame:

@@ -8,6 +8,8 @@ rows counted twice, definitions that match nothing or overlap.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +26,18 @@ from demandlens.sources.schemas import (
 def fact_orphan_check(fact: DataFrame, product: DataFrame, location: DataFrame, matrix: DataFrame) -> DataFrame:
     """Facts the star join would drop, per dimension: rows and distinct keys without a dimension row.
 
-    One pass over the fact keys with three left joins against the distinct
-    dimension keys; AQE broadcasts a dimension when its runtime size allows.
+    Facts are counted per key first, so a join sees each key once.
     """
     kinds = (("item", "item_key", product), ("location", "location_key", location), ("matrix", "matrix_key", matrix))
-    facts = fact.select("item_key", "location_key", "matrix_key")
-    for kind, key, dim in kinds:
-        facts = facts.join(dim.select(key).distinct().withColumn(f"_{kind}_found", F.lit(True)), key, "left")
-    aggs = []
-    for kind, key, _ in kinds:
-        orphan = F.col(f"_{kind}_found").isNull()
-        aggs += [
-            F.sum(orphan.cast("long")).alias(f"{kind}_facts"),
-            F.count_distinct(F.when(orphan, F.col(key))).alias(f"{kind}_keys"),
-        ]
-    totals = facts.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.coalesce(F.col(f"{kind}_facts"), F.lit(0)).cast("long").alias("orphan_facts"),
-                 F.col(f"{kind}_keys").cast("long").alias("orphan_keys"))
-        for kind, _, _ in kinds
-    ])
-    return totals.select(F.explode(rows).alias("r")).select("r.*")
+    orphans = [
+        fact.groupBy(key).agg(F.count(F.lit(1)).alias("_facts")).join(dim.select(key), key, "left_anti").agg(
+            F.lit(kind).alias("kind"),
+            F.coalesce(F.sum("_facts"), F.lit(0)).cast("long").alias("orphan_facts"),
+            F.count(key).alias("orphan_keys"),
+        )
+        for kind, key, dim in kinds
+    ]
+    return reduce(DataFrame.unionByName, orphans)
 
 
 def item_path_conflicts(demand: DataFrame) -> DataFrame:
@@ -119,24 +112,70 @@ def portfolio_coverage(portfolios: DataFrame, scoped: DataFrame, rollup: DataFra
     return out.withColumn("cut_items", F.col("window_items") - F.col("panel_items"))
 
 
-def portfolio_overlap(scoped_rows: DataFrame) -> DataFrame:
+# The columns a scope can test.
+CELL = ("dataset",) + LOCATION_COLUMNS + PRODUCT_COLUMNS
+
+
+def demand_cells(demand: DataFrame) -> DataFrame:
+    """Demand rows and orders per combination of the columns a scope can test.
+
+    Rows of one cell are covered by the same portfolios, so coverage is
+    decided on cells, of which there are far fewer than rows.
+    """
+    return demand.groupBy(*CELL).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce(F.col("actual"), F.lit(0.0))).alias("actual")
+    )
+
+
+def uncovered_demand(cells: DataFrame, covered: DataFrame) -> DataFrame:
+    """Demand that no portfolio reviews, per dataset, franchise and country.
+
+    ``covered`` holds the cells in any scope, repeats allowed.
+    """
+    marks = covered.select(*CELL, F.lit(0).alias("rows"), F.lit(0.0).alias("actual"), F.lit(True).alias("_covered"))
+    marked = cells.withColumn("_covered", F.lit(False)).unionByName(marks).groupBy(*CELL).agg(
+        F.sum("rows").alias("rows"), F.sum("actual").alias("actual"), F.bool_or("_covered").alias("_covered")
+    )
+    open_value = lambda c: F.when(~F.col("_covered"), F.col(c))
+    groups = marked.groupBy("dataset", "franchise", "country").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(open_value("rows")).alias("uncovered_rows"),
+        F.count_distinct(open_value("catalog_number")).alias("uncovered_items"),
+        F.sum(open_value("actual")).alias("uncovered_actual"),
+    )
+    return groups.filter(F.col("uncovered_rows") > 0)
+
+
+def demand_restatement_check(demand: DataFrame, facts: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Item-months whose stored orders differ from the warehouse's by more than ``tolerance`` units.
+
+    ``demand`` is conformed demand and ``facts`` the joined warehouse facts of
+    the same months.  A side without rows is NULL and counts as 0.
+    """
+    none = F.lit(None).cast("double")
+    orders = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    key = ("catalog_number", "month")
+    sides = demand.select(*key, orders("actual").alias("stored"), none.alias("warehouse")).unionByName(
+        facts.select(*key, none.alias("stored"), orders("act_orders").alias("warehouse"))
+    )
+    sums = sides.groupBy(*key).agg(
+        F.sum("stored").alias("stored_actual"), F.sum("warehouse").alias("warehouse_actual")
+    )
+    return sums.filter(F.abs(orders("stored_actual") - orders("warehouse_actual")) > tolerance)
+
+
+def portfolio_overlap(scoped_cells: DataFrame) -> DataFrame:
     """Pairs of portfolios whose scopes share demand rows, with the shared rows and their actual.
 
-    ``scoped_rows`` is the scope output carrying ``_row``, the struct of the
-    whole conformed demand row.  Identical copies of a row are counted once
-    per copy.  Rows are first reduced to the set of portfolios holding them,
-    and those sets (few, each bounded by the number of overlapping
-    portfolios) are summed before pairs are formed, so no per-row pairs are
-    emitted.
+    ``scoped_cells`` has each of :func:`demand_cells` once per portfolio that
+    covers it.  Cells are reduced to the set of portfolios holding them, and
+    those sets are summed before pairs are formed.
     """
-    per_row = scoped_rows.groupBy("_row").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.array_sort(F.collect_set(PID)).alias("_pids"),
+    per_cell = scoped_cells.groupBy(*CELL).agg(
+        F.max("rows").alias("_rows"), F.max("actual").alias("_actual"), F.array_sort(F.collect_set(PID)).alias("_pids")
     )
-    per_row = per_row.filter(F.size("_pids") > 1).withColumn("_copies", F.col("_n") / F.size("_pids"))
-    per_set = per_row.groupBy("_pids").agg(
-        F.sum("_copies").alias("_rows"),
-        F.sum(F.col("_copies") * F.coalesce(F.col("_row.actual"), F.lit(0.0))).alias("_actual"),
+    per_set = per_cell.filter(F.size("_pids") > 1).groupBy("_pids").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_actual").alias("_actual")
     )
     a = per_set.select("_pids", "_rows", "_actual", F.posexplode("_pids").alias("_ia", "portfolio_a"))
     ab = a.select("*", F.posexplode("_pids").alias("_ib", "portfolio_b")).filter(F.col("_ia") < F.col("_ib"))
@@ -204,3 +243,28 @@ PORTFOLIO_OVERLAP_SQL = (
     "sum(coalesce(a.raw_actual, 0)) AS shared_actual FROM scoped a JOIN scoped b ON a._rid = b._rid "
     "AND a.portfolio_id < b.portfolio_id GROUP BY ALL"
 )
+
+DEMAND_RESTATEMENT_CHECK_SQL = f"""
+WITH stored AS (
+    SELECT catalog_number, CAST(date_trunc('month', sales_date) AS DATE) AS month, sum(coalesce(actual, 0)) AS s
+    FROM demand WHERE dataset IS NOT NULL AND sales_date < {_q.month(-1)} GROUP BY ALL
+), warehouse AS (
+    SELECT catalog_number, CAST(date_trunc('month', sales_date) AS DATE) AS month, sum(coalesce(act_orders, 0)) AS w
+    FROM sales_fact JOIN product_dim USING (item_key) JOIN location_dim USING (location_key)
+    JOIN (SELECT matrix_key FROM matrix_dim) USING (matrix_key) WHERE sales_date < {_q.month(-1)} GROUP BY ALL
+)
+SELECT coalesce(a.catalog_number, b.catalog_number) AS catalog_number, coalesce(a.month, b.month) AS month,
+       s AS stored_actual, w AS warehouse_actual
+FROM stored a FULL JOIN warehouse b ON a.catalog_number IS NOT DISTINCT FROM b.catalog_number AND a.month = b.month
+WHERE abs(coalesce(s, 0) - coalesce(w, 0)) > 0.5
+"""
+UNCOVERED_DEMAND_SQL = (
+    "WITH conformed AS (SELECT * EXCLUDE (sales_date), CAST(date_trunc('month', sales_date) AS DATE) AS month, "
+    "row_number() OVER () AS _rid FROM demand WHERE dataset IS NOT NULL AND sales_date IS NOT NULL), "
+    + SCOPE_CTES.split("), ", 1)[1].replace("c.month, ", "c.month, c._rid, ", 1)
+    + ", rows AS (SELECT *, _rid NOT IN (SELECT _rid FROM scoped) AS uncovered FROM conformed) "
+    "SELECT dataset, franchise, country, count(*) AS rows, count(*) FILTER (WHERE uncovered) AS uncovered_rows, "
+    "count(DISTINCT catalog_number) FILTER (WHERE uncovered) AS uncovered_items, "
+    "sum(coalesce(actual, 0)) FILTER (WHERE uncovered) AS uncovered_actual FROM rows GROUP BY ALL "
+    "HAVING uncovered_rows > 0"
+)

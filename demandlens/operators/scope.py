@@ -70,18 +70,15 @@ def filtered_levels(members: DataFrame) -> Tuple[str, ...]:
     return tuple(c for c in PRODUCT_COLUMNS if c in levels)
 
 
-def portfolio_scope(
-    demand: DataFrame,
-    portfolios: DataFrame,
-    product_levels: Optional[Sequence[str]] = None,
-    extra_columns: Sequence[str] = (),
+def scope_matches(
+    demand: DataFrame, portfolios: DataFrame, product_levels: Optional[Sequence[str]] = None
 ) -> DataFrame:
-    """Each portfolio's demand rows, with ``report_key`` attached and units converted.
+    """Each row once per portfolio that covers it, with that portfolio's id, ``convert_uom`` and ``report_level``.
 
-    ``demand`` is conformed demand.  A row is in scope when its dataset is the
-    portfolio's, its product column value is one of the product entries and
-    its location column value one of the location entries.  When
-    ``convert_uom`` is 1 the eight quantities are multiplied by ``uom``.
+    A row is in scope when its dataset is the portfolio's, its product column
+    value is one of the product entries and its location column value one of
+    the location entries.  Only those columns of ``demand`` are needed; others
+    pass through.
     """
     info = portfolios.select(
         PID,
@@ -127,20 +124,27 @@ def portfolio_scope(
     )
     loc_value = column_named(F.col("location_level"), LOCATION_COLUMNS)
     in_product = in_product.withColumn("_row_loc", loc_value)
-    scoped = in_product.join(
+    return in_product.join(
         location,
         (in_product[PID] == location["_l_pid"]) & (in_product["_row_loc"] == location["_l_value"]),
         "inner",
     )
+
+
+def portfolio_scope(
+    demand: DataFrame, portfolios: DataFrame, product_levels: Optional[Sequence[str]] = None
+) -> DataFrame:
+    """Each portfolio's conformed demand rows, with ``report_key`` attached and units converted.
+
+    When ``convert_uom`` is 1 the eight quantities are multiplied by ``uom``.
+    """
     convert = F.col("convert_uom") == 1
     measures = [F.when(convert, F.col(m) * F.col("uom")).otherwise(F.col(m)).alias(m) for m in QUANTITY_MEASURES]
-    keep = [c for c in extra_columns if c not in SCOPE_COLUMNS]
-    return scoped.select(
+    return scope_matches(demand, portfolios, product_levels).select(
         F.col(PID),
         report_key_column(F.col("report_level")).alias("report_key"),
         "catalog_number", "country", "business_unit", "franchise", "level5", "level6", "level7", "month",
         *measures,
-        *keep,
     )
 
 
@@ -152,18 +156,18 @@ def override_hit(pairs: Sequence[Tuple[str, str]]) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-def choose_brand_level(level5_rows: DataFrame, min_members: int = 10) -> DataFrame:
-    """Per portfolio: ``level6`` when it has fewer than ``min_members`` distinct level-5 values
+def choose_brand_level(level5_rows: DataFrame, min_members: int = 10, keys: Sequence[str] = (PID,)) -> DataFrame:
+    """Per portfolio (or other ``keys``): ``level6`` when it has fewer than ``min_members`` distinct level-5 values
     (NULL counting as one) or any row hit an override pair; else ``level5``.
 
-    ``level5_rows`` carries ``portfolio_id``, ``level5`` and a boolean ``_override``.
+    ``level5_rows`` carries ``keys``, ``level5`` and a boolean ``_override``.
     """
-    counts = level5_rows.groupBy(PID).agg(
+    counts = level5_rows.groupBy(*keys).agg(
         (F.count_distinct("level5") + F.max(F.col("level5").isNull().cast("int"))).cast("long").alias("level5_count"),
         F.bool_or("_override").alias("_forced"),
     )
     return counts.select(
-        PID,
+        *keys,
         "level5_count",
         F.when((F.col("level5_count") < min_members) | F.col("_forced"), F.lit("level6"))
         .otherwise(F.lit("level5"))

@@ -12,7 +12,7 @@ needs them::
 
 Every attribute is a DataFrame built on first use.  The rollup is written to the
 shared folder when first needed, so each analysis scans and shuffles demand once;
-all else is lazy.  ``persist_shared()`` keeps the forecast errors and the panel
+all else is lazy.  ``write_shared()`` also writes the forecast errors and the panel,
 for runs that read them many times.
 """
 
@@ -21,7 +21,6 @@ from __future__ import annotations
 from functools import cached_property
 from typing import Optional, Sequence, Tuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators import brands, insights, metrics, rollup, scope
@@ -39,7 +38,6 @@ class PortfolioAnalysis:
         top_n: int = 900,
         override_pairs: Sequence[Tuple[str, str]] = (),
         product_levels: Optional[Sequence[str]] = None,
-        rollup_sums: Optional[DataFrame] = None,
     ):
         self.demand = demand
         self.portfolios = portfolios
@@ -47,7 +45,6 @@ class PortfolioAnalysis:
         self.top_n = top_n
         self.override_pairs = tuple(override_pairs)
         self.product_levels = product_levels
-        self._rollup_sums = rollup_sums
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "PortfolioAnalysis":
@@ -62,17 +59,28 @@ class PortfolioAnalysis:
     def scoped(self) -> DataFrame:
         return scope.portfolio_scope(self.demand, self.portfolios, self.product_levels)
 
+    def at(self, as_of, portfolios: Optional[DataFrame] = None) -> "PortfolioAnalysis":
+        """The analysis at another report month, or of only some ``portfolios``, over the same written sums."""
+        other = PortfolioAnalysis(self.demand, self.portfolios if portfolios is None else portfolios, as_of,
+                                  self.top_n, self.override_pairs, self.product_levels)
+        for name in ("item_sums", "rollup_sums"):
+            sums = getattr(self, name)
+            other.__dict__[name] = sums if portfolios is None else sums.join(portfolios, "portfolio_id", "left_semi")
+        return other
+
+    @cached_property
+    def item_sums(self) -> DataFrame:
+        """Scoped rows summed per item, month and both candidate brand levels."""
+        return staged(rollup.item_sums(self.scoped, self.override_pairs), "item-sums")
+
     @cached_property
     def brand_levels(self) -> DataFrame:
-        return scope.brand_level_choice(self.scoped, self.override_pairs)
+        return scope.choose_brand_level(self.item_sums)
 
     @cached_property
     def rollup_sums(self) -> DataFrame:
-        """The report-month independent rollup; pass it in to share it across report months."""
-        if self._rollup_sums is not None:
-            return self._rollup_sums
-        sums = staged(rollup.item_sums(self.scoped, self.override_pairs), "item-sums")
-        return staged(rollup.rollup_sums(sums), "item-rollup")
+        """The rollup without what depends on the report month."""
+        return staged(rollup.rollup_sums(self.item_sums), "item-rollup")
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -122,21 +130,12 @@ class PortfolioAnalysis:
     def growth_shifts(self) -> DataFrame:
         return insights.growth_shifts(self.growth, self.depth, self.as_of)
 
-    def persist_shared(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "PortfolioAnalysis":
-        """Keeps the forecast errors and the scored panel, which most results read.
-
-        Persisted blocks are recomputed from lineage if an executor is lost.
-        """
-        self.__dict__["errors"] = self.errors.persist(level)
-        self.__dict__["panel"] = self.panel.persist(level)
+    def write_shared(self) -> "PortfolioAnalysis":
+        """Writes the forecast errors and the scored panel, which most results read, and reads them from there."""
+        self.__dict__["errors"] = staged(self.errors, "forecast-errors")
+        self.__dict__["panel"] = staged(self.panel, "scored-panel")
         return self
 
-    def unpersist(self) -> None:
-        for name in ("errors", "panel"):
-            df = self.__dict__.get(name)
-            if df is not None:
-                df.unpersist()
-
     def insight_tables(self) -> dict:
         """Every item table and brand chart dataset of the report, by name."""
         a = self.as_of
@@ -181,7 +180,7 @@ def insights_long(tables: dict) -> "DataFrame":
 def write_insights(spark: SparkSession, tables: dict, path: str) -> DataFrame:
     """Writes every insight table under ``path`` (one folder per table) and reads them back as one table.
 
-    Each table is its own small job over the shared persisted rollup and
+    Each table is its own small job over the written rollup and
     panel; the written folders cut the lineage, and a rerun replaces the same
     folders.  Planning twelve small jobs is much cheaper than adaptively
     re-planning one union of all of them.

@@ -82,7 +82,8 @@ def formatted_records(table: DataFrame, columns, order: str = "rank") -> DataFra
     )
 
 
-def report_payload(portfolios: DataFrame, tables: Dict[str, DataFrame], panel: DataFrame, as_of) -> DataFrame:
+def report_payload(portfolios: DataFrame, tables: Dict[str, DataFrame], panel: DataFrame, as_of,
+                   brand_levels: DataFrame) -> DataFrame:
     """One report document per portfolio: header fields, the seven formatted tables with their
     column lists, and the drill-down trend rows."""
     docs = portfolios.select(
@@ -91,7 +92,8 @@ def report_payload(portfolios: DataFrame, tables: Dict[str, DataFrame], panel: D
         F.col("product_values").alias("product"),
         F.lit(report_month(as_of)).alias("report_month"),
         period_label(F.lit(report_month(as_of))).alias("period"),
-    )
+        F.coalesce(null_if_blank("report_level"), F.lit("catalog_number")).alias("report_level"),
+    ).join(brand_levels.select(PID, "brand_level"), PID, "left")
     for section, (name, cols) in REPORT_TABLES.items():
         order = "brand_rank" if name == "growth_shifts" else "rank"
         t = tables[name]

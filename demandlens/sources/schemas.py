@@ -86,6 +86,9 @@ HISTORY = _struct(
 )
 HISTORY_COLUMNS = tuple(f.name for f in HISTORY.fields)
 
+# What each report run found in a portfolio's scope.
+SCOPE_SNAPSHOTS = _struct([("portfolio_id", S), ("report_month", DATE), ("report_key", S), ("level5", S), ("level6", S)])
+
 USAGE_EVENTS = _struct(
     [
         ("event_id", L), ("event_type", S), ("catalog_number", S), ("title", S), ("section", S),

@@ -1,12 +1,13 @@
-"""Report document sink: one JSON folder per portfolio."""
+"""Document sink: one JSON folder per portfolio."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def write_reports(docs: DataFrame, path: str) -> None:
-    """Writes report documents partitioned by portfolio, replacing only the portfolios written.
+def write_documents(docs: DataFrame, path: str) -> None:
+    """Writes documents partitioned by portfolio, replacing only the portfolios written.
 
     A rerun rewrites the same portfolio folders, so it leaves the same documents.
     """
@@ -20,5 +21,6 @@ def write_reports(docs: DataFrame, path: str) -> None:
     )
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.json(path)
+def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads documents back with the columns and types they were written with."""
+    return spark.read.schema(schema).json(path).select(*schema.fieldNames())

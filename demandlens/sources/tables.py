@@ -117,3 +117,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def read_usage_events(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, S.USAGE_EVENTS)
+
+
+def read_scope_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, path, S.SCOPE_SNAPSHOTS)

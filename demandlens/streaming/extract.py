@@ -1,25 +1,27 @@
-"""The demand extract kept current while warehouse facts arrive as a stream.
+"""The demand store kept current while warehouse facts arrive as a stream.
 
-Facts stream in and join the static dimensions (stream-static inner joins);
-a streaming aggregation keeps the running sums per extract group in state
-and emits, per micro-batch, only the groups that changed (update mode).
-Each batch's changed groups are written as one partition of an update
-store; a group's current row is the one from its latest batch, so a group is
-updated in place, never duplicated.  Replaying a batch after a restart
-rewrites the same partition, so the store ends the same.
+Each micro-batch lands its facts partitioned by month and batch.  The months
+it touched are then extracted again from all their landed facts, and replace
+those months of the demand store.  Replaying a batch after a restart rewrites
+the same partitions, so no fact is lost or counted twice.  Nothing is kept in
+streaming state: what a batch costs depends on the months it touches.
 """
 
 from __future__ import annotations
 
 from typing import Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from demandlens.operators.extract import GROUP_COLUMNS, star_rows
+from demandlens.functions.expr import month_start
+from demandlens.operators.extract import demand_extract, in_months
 from demandlens.sources import schemas as S
-from demandlens.streaming.usage import use_rocksdb_state
+from demandlens.sources.stores import write_demand_rows
+
+LANDED = StructType(S.SALES_FACT.fields + [StructField("month", DateType()), StructField("batch", LongType())])
 
 
 def start_extract_stream(
@@ -29,7 +31,8 @@ def start_extract_stream(
     location: DataFrame,
     matrix: DataFrame,
     dataset: str,
-    updates: str,
+    store: str,
+    landed: str,
     checkpoint: str,
     first_month="2021-01-01",
     last_month="2025-12-01",
@@ -38,38 +41,34 @@ def start_extract_stream(
     franchises: Sequence[str] = (),
     max_files_per_trigger: Optional[int] = None,
 ) -> StreamingQuery:
-    use_rocksdb_state(spark)
+    """Reads new fact files under ``fact_source`` and updates ``dataset`` in the demand store."""
     reader = spark.readStream.schema(S.SALES_FACT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    facts = reader.parquet(fact_source)
-    rows = star_rows(facts, product, location, matrix, first_month, last_month, location_column,
-                     location_values, franchises)
-    sums = rows.groupBy(*GROUP_COLUMNS).agg(
-        *[F.sum(f).alias(d) for f, d in zip(S.FACT_MEASURES, S.DEMAND_MEASURES)]
-    ).withColumn("dataset", F.lit(dataset))
+    facts = in_months(reader.parquet(fact_source), first_month, last_month).withColumn("month", month_start("sales_date"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def update_months(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
+            batch.withColumn("batch", F.lit(batch_id))
+            .hint("rebalance", "month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(updates)
+            .partitionBy("month", "batch")
+            .parquet(landed)
         )
+        session = batch.sparkSession
+        all_landed = session.read.schema(LANDED).parquet(landed)
+        # One value per calendar month of the range at most.
+        months = [r[0] for r in all_landed.filter(F.col("batch") == batch_id).select("month").distinct().collect()]
+        if months:
+            touched = all_landed.filter(F.col("month").isin(months)).drop("month", "batch")
+            rows = demand_extract(touched, product, location, matrix, dataset, first_month, last_month,
+                                  location_column, location_values, franchises)
+            write_demand_rows(rows, store)
 
     return (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        facts.writeStream.foreachBatch(update_months)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-
-
-def read_extract(spark: SparkSession, updates: str) -> DataFrame:
-    """Current extract rows: for each group, its row from the latest batch."""
-    df = spark.read.parquet(updates)
-    w = Window.partitionBy(*GROUP_COLUMNS).orderBy(F.col("batch_id").desc())
-    latest = df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1)
-    return latest.select(*S.DEMAND_COLUMNS)

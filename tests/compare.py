@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = (
     "demand", "sales_fact", "product_dim", "location_dim", "matrix_dim", "portfolios", "metric_history",
-    "usage_events",
+    "usage_events", "scope_snapshots",
 )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same, duck
 from demandlens import jobs
-from demandlens.operators import accuracy, extract, history, quality, usage
+from demandlens.operators import accuracy, drift, extract, history, quality, usage
 
 CASES = [
     ("dataset_accuracy_trend", accuracy.DATASET_ACCURACY_TREND_SQL),
@@ -19,6 +19,9 @@ CASES = [
     ("portfolio_validate", quality.PORTFOLIO_VALIDATE_SQL),
     ("portfolio_coverage", quality.PORTFOLIO_COVERAGE_SQL),
     ("portfolio_overlap", quality.PORTFOLIO_OVERLAP_SQL),
+    ("uncovered_demand", quality.UNCOVERED_DEMAND_SQL),
+    ("demand_restatement_check", quality.DEMAND_RESTATEMENT_CHECK_SQL),
+    ("portfolio_brand_drift", drift.PORTFOLIO_BRAND_DRIFT_SQL),
     ("history_accuracy_trend", history.HISTORY_ACCURACY_TREND_SQL),
     ("history_segment_migration", history.HISTORY_SEGMENT_MIGRATION_SQL),
     ("usage_section_counts", usage.USAGE_SECTION_COUNTS_SQL),
