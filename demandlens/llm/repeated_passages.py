@@ -166,7 +166,8 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "d
                 runs = block.runs(width)
                 block_anchors, same = np.unique(runs.anchor, return_inverse=True)
                 # A run may repeat itself only if its anchor stands in it more than once; it then counts as two.
-                times = 1 + np.logical_or.reduceat(block.twice, runs.first) if len(same) else same
+                # More windows than a window has short sequences cannot share one place of the anchor.
+                times = 1 + (np.logical_or.reduceat(block.twice, runs.first) | (runs.size > width - GRAM + 1)) if len(same) else same
                 n = np.bincount(same, times, len(block_anchors)).astype(np.int64)
                 yield pd.DataFrame({"path": path, "part": part, "anchor": block_anchors.view(np.int64), "n": n})
 

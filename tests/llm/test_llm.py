@@ -68,7 +68,10 @@ def test_lines_keep_clashing_columns(spark, small):
 
 
 def test_repeated_passages(spark, small):
-    width, words = 35, {i: WORDS.findall(t or "") for i, t in small}
+    width = 35
+    period = width - repeated_passages.GRAM + 1
+    small = small + [(1000 + n, " ".join([f"p{n}_{k}" for k in range(period)] * n)) for n in range(3, 9)]
+    words = {i: WORDS.findall(t or "") for i, t in small}
     seen = Counter(tuple(w[k : k + width]) for w in words.values() for k in range(len(w) - width + 1))
     want = []
     for i, w in words.items():
