@@ -120,12 +120,12 @@ def aligned(a: list, b: list) -> list:
     return folded(out)
 
 
-def content_paths(wrapper: list, pages: int) -> set[tuple[str, ...]]:
-    """Paths of the wrapper whose text belongs to the article.
+def content_paths(wrapper: list, pages: int) -> dict[tuple[str, ...], bool]:
+    """Paths of the wrapper that may hold text of the article, and whether they lie inside a marked one.
 
-    If the host marks articles, everything inside them counts, apart from menus,
-    comments and the like.  Otherwise all slots outside such parts count, but not
-    strings that every page repeats.
+    Inside a marked article everything counts, apart from menus, comments and the
+    like.  Elsewhere all slots outside such parts count, but not strings that
+    every page repeats.
     """
 
     def walk(nodes: list, path: tuple[str, ...], inside: bool) -> Iterator[tuple[tuple[str, ...], bool, bool]]:
@@ -138,9 +138,14 @@ def content_paths(wrapper: list, pages: int) -> set[tuple[str, ...]]:
                 continue
             yield from walk(children, (*path, label), inside or tag in MAIN or names == "main")
 
-    found = list(walk(wrapper, (), False))
-    main = {path for path, inside, _ in found if inside}
-    return main or {path for path, _, fixed in found if not fixed}
+    return {path: inside for path, inside, fixed in walk(wrapper, (), False) if inside or not fixed}
+
+
+def article(found: list[tuple[tuple[str, ...], str]], paths: dict[tuple[str, ...], bool]) -> str:
+    """The article among a page's blocks: what the page marks as such or, if it marks nothing, all its content."""
+    content = [(paths[path], words) for path, words in found if path in paths]
+    marked = any(inside for inside, _ in content)
+    return "\n".join(words for inside, words in content if inside or not marked)
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -181,7 +186,7 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     wrappers = parts.groupBy("_host").applyInPandas(align, kind)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, set] = {}
+        known: dict[str, dict] = {}
         for batch in batches:
             texts = []
             for name, n, wrapper, page in zip(batch["_host"], batch["pages"], batch["wrapper"], batch[html_col], strict=True):
@@ -190,7 +195,7 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
                     continue
                 if name not in known:
                     known[name] = content_paths(json.loads(wrapper), n)
-                texts.append("\n".join(words for path, words in blocks(page) if path in known[name]))
+                texts.append(article(blocks(page), known[name]))
             yield batch.drop(columns=["_host", "pages", "wrapper"]).assign(text=texts)
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "text string"])

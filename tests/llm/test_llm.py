@@ -138,6 +138,12 @@ def test_main_text(spark):
     assert found == {1: story, 2: story + "\nx\ny", 3: "Story 1 here", 4: "Story 2 here", 5: "", 6: ""}
 
 
+def test_main_text_of_hosts_that_mark_some_articles(spark):
+    pages = [(i, url, f"<body><{tag}><p>Story {i}</p></{tag}></body>") for i, (url, tag) in enumerate([("http://a.example/", "article"), ("http://a.example/", "div"), (None, "main"), ("odd", "div")] * 2)]
+    found = html_text.main_text(table(spark, pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(8)}
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "A train leaves the old station with 120 people and drives 35 km to Berlin before 60 of them get off there"
     docs = [
