@@ -5,14 +5,17 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.llm.common import table
+from demandlens.sources.workspace import staged
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -36,6 +39,9 @@ AROUND_NAME = re.compile(
     r"|notices?|paywall|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
 
+#: A text belongs to the site, not to an article, if this share of the host's unmarked pages holds it at the same path.
+SHARED = 0.9
+
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's blocks of text in order, each with the path of the block elements around it."""
@@ -74,27 +80,26 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
-# A wrapper is a list of nodes [label, repeated, optional, text, children].  A node without children is a text: a string
-# that every page has there, or None for a slot where pages differ.
+# A wrapper is a list of nodes [label, repeated, optional, children].  The label "#" stands for a text.
 
 
 def pattern_of(found: list[tuple[tuple[str, ...], str]]) -> list:
     """The pattern of one page: its tree of blocks, with neighbours of the same kind folded into repeated groups."""
     root: list = []
-    for path, words in found:
+    for path, _ in found:
         level = root
         for label in path:
             if not level or level[-1][0] != label:
-                level.append([label, False, False, None, []])
-            level = level[-1][4]
-        level.append(["#", False, False, words if len(words) <= 80 else None, []])
+                level.append([label, False, False, []])
+            level = level[-1][3]
+        level.append(["#", False, False, []])
     return folded(root)
 
 
 def folded(nodes: list) -> list:
     out: list = []
     for node in nodes:
-        node[4] = folded(node[4])
+        node[3] = folded(node[3])
         if out and out[-1][0] == node[0]:
             out[-1] = joined(out[-1], node)
             out[-1][1] = True
@@ -104,7 +109,7 @@ def folded(nodes: list) -> list:
 
 
 def joined(a: list, b: list) -> list:
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, aligned(a[4], b[4])]
+    return [a[0], a[1] or b[1], a[2] or b[2], aligned(a[3], b[3])]
 
 
 def aligned(a: list, b: list) -> list:
@@ -120,32 +125,36 @@ def aligned(a: list, b: list) -> list:
     return folded(out)
 
 
-def content_paths(wrapper: list, pages: int) -> dict[tuple[str, ...], bool]:
+def content_paths(wrapper: list) -> dict[tuple[str, ...], bool]:
     """Paths of the wrapper that may hold text of the article, and whether they lie inside a marked one.
 
-    Inside a marked article everything counts, apart from menus, comments and the
-    like.  Elsewhere all slots outside such parts count, but not strings that
-    every page repeats.
+    Menus, comments and the like never count, inside a marked article or elsewhere.
     """
 
-    def walk(nodes: list, path: tuple[str, ...], inside: bool) -> Iterator[tuple[tuple[str, ...], bool, bool]]:
-        for label, _, _, text, children in nodes:
+    def walk(nodes: list, path: tuple[str, ...], inside: bool) -> Iterator[tuple[tuple[str, ...], bool]]:
+        for label, _, _, children in nodes:
             if label == "#":
-                yield path, inside, text is not None and pages > 1
+                yield path, inside
                 continue
             tag, _, names = label.partition(".")
             if tag in AROUND or tag == "header" and not inside or names and AROUND_NAME.search(names) and tag not in ("html", "body", *MAIN):
                 continue
             yield from walk(children, (*path, label), inside or tag in MAIN or names == "main")
 
-    return {path: inside for path, inside, fixed in walk(wrapper, (), False) if inside or not fixed}
+    return dict(walk(wrapper, (), False))
+
 
+def place_and_text(path: tuple[str, ...], words: str) -> int:
+    """A signed 64-bit hash of a text and its path."""
+    return xxhash.xxh64_intdigest("\n".join((*path, words)).encode("utf-8", "surrogatepass")) - (1 << 63)
 
-def article(found: list[tuple[tuple[str, ...], str]], paths: dict[tuple[str, ...], bool]) -> str:
-    """The article among a page's blocks: what the page marks as such or, if it marks nothing, all its content."""
-    content = [(paths[path], words) for path, words in found if path in paths]
-    marked = any(inside for inside, _ in content)
-    return "\n".join(words for inside, words in content if inside or not marked)
+
+def article(found: list[tuple[tuple[str, ...], str]], paths: dict[tuple[str, ...], bool], shared: set[int]) -> str:
+    """The article among a page's blocks: what the page marks as such or, if it marks nothing, all content that is not ``shared``."""
+    content = [(path, words) for path, words in found if path in paths]
+    if any(paths[path] for path, _ in content):
+        return "\n".join(words for path, words in content if paths[path])
+    return "\n".join(words for path, words in content if not shared or place_and_text(path, words) not in shared)
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -157,6 +166,10 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     steps, so that a host with a third of all pages never meets in one task as
     pages, only as wrappers.  The wrapper then tells which slots hold the article.
 
+    Where a page marks no article, texts that nearly all such pages of the host
+    hold at the same path are left out.  They are counted over the whole host.  If
+    all its texts are of that kind, as on copies of one page, they stay.
+
     A null or empty page gives an empty text.  A null url counts as a host of its
     own.  All other columns pass through unchanged, except one named ``text``.
     """
@@ -165,14 +178,23 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     source = rest.withColumn("_host", host)
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["_host", "pages", "wrapper", "string"]
         found: dict[str, list] = {}
         for batch in batches:
+            strings: Counter = Counter()
             for name, page in zip(batch["_host"], batch[html_col], strict=True):
                 if page:
-                    wrapper = pattern_of(blocks(page))
+                    texts = blocks(page)
+                    wrapper = pattern_of(texts)
+                    paths = content_paths(wrapper)
+                    unmarked = bool(paths) and not any(paths.values())
+                    if unmarked:
+                        strings.update({(name, place_and_text(path, words)) for path, words in texts if path in paths})
                     known = found.get(name)
-                    found[name] = [1, wrapper] if known is None else [known[0] + 1, aligned(known[1], wrapper)]
-        yield pd.DataFrame([(name, n, json.dumps(wrapper)) for name, (n, wrapper) in found.items()], columns=["_host", "pages", "wrapper"])
+                    found[name] = [int(unmarked), wrapper] if known is None else [known[0] + unmarked, aligned(known[1], wrapper)]
+            if strings:
+                yield pd.DataFrame([(name, n, None, string) for (name, string), n in strings.items()], columns=columns).astype({"string": "Int64"})
+        yield pd.DataFrame([(name, n, json.dumps(wrapper), None) for name, (n, wrapper) in found.items()], columns=columns).astype({"string": "Int64"})
 
     def align(group: pd.DataFrame) -> pd.DataFrame:
         wrapper = json.loads(group["wrapper"].iloc[0])
@@ -181,22 +203,27 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         return pd.DataFrame({"_host": group["_host"].iloc[:1], "pages": [group["pages"].sum()], "wrapper": [json.dumps(wrapper)]})
 
     kind = "_host string, pages long, wrapper string"
-    parts = source.select("_host", html_col).mapInPandas(infer, kind)
+    found = staged(source.select("_host", html_col).mapInPandas(infer, f"{kind}, string long"), "page_patterns")
+    parts = found.filter("wrapper is not null").drop("string")
+    totals = parts.groupBy("_host").agg(F.sum("pages").alias("total"))
+    strings = found.filter("string is not null").groupBy("_host", "string").agg(F.sum("pages").alias("n")).join(totals, "_host")
+    strings = strings.groupBy("_host").agg(F.collect_list(F.when(F.col("n") >= SHARED * F.col("total"), F.col("string"))).alias("shared"), F.count("*").alias("n"))
+    strings = strings.filter(F.size("shared") < F.col("n")).drop("n")
     parts = parts.groupBy("_host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(align, kind)
-    wrappers = parts.groupBy("_host").applyInPandas(align, kind)
+    wrappers = parts.groupBy("_host").applyInPandas(align, kind).drop("pages").join(strings, "_host", "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, dict] = {}
+        known: dict[str, tuple[dict, set]] = {}
         for batch in batches:
             texts = []
-            for name, n, wrapper, page in zip(batch["_host"], batch["pages"], batch["wrapper"], batch[html_col], strict=True):
+            for name, wrapper, shared, page in zip(batch["_host"], batch["wrapper"], batch["shared"], batch[html_col], strict=True):
                 if not page:
                     texts.append("")
                     continue
                 if name not in known:
-                    known[name] = content_paths(json.loads(wrapper), n)
-                texts.append(article(blocks(page), known[name]))
-            yield batch.drop(columns=["_host", "pages", "wrapper"]).assign(text=texts)
+                    known[name] = content_paths(json.loads(wrapper)), set() if shared is None else set(shared)
+                texts.append(article(blocks(page), *known[name]))
+            yield batch.drop(columns=["_host", "wrapper", "shared"]).assign(text=texts)
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "text string"])
     return source.join(wrappers, "_host", "left").mapInPandas(extract, schema)

@@ -144,6 +144,15 @@ def test_main_text_of_hosts_that_mark_some_articles(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(8)}
 
 
+def test_texts_of_a_site_are_told_from_rare_ones(spark):
+    notice = "This site is run by volunteers and shows the same long notice on top of every page that it has."
+    page = "<body><p>{}</p><p>Story {}</p>{}</body>"
+    pages = [(i, "http://a.example/", page.format(notice, i, "<blockquote>A quote</blockquote>" if i == 1 else "")) for i in range(4)]
+    pages += [(i, "http://copies.example/", "<body><p>Same</p></body>") for i in (4, 5)]
+    found = html_text.main_text(table(spark, pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {0: "Story 0", 1: "Story 1\nA quote", 2: "Story 2", 3: "Story 3", 4: "Same", 5: "Same"}
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "A train leaves the old station with 120 people and drives 35 km to Berlin before 60 of them get off there"
     docs = [
