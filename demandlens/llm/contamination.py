@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,14 +82,39 @@ def template_windows(texts: DataFrame, width: int, wanted: object = None) -> Dat
     return texts.mapInPandas(cut, f"id {texts.schema['id'].dataType.simpleString()}, position long, window long, slots array<string>")
 
 
+def consistent_windows(hits: list, size: int) -> int:
+    """How many of an item's ``size`` windows one place of a document holds, if each value of the item stands for one value there.
+
+    ``hits`` are matching windows (position, at, own, slots) of the document and
+    the item.  An unbroken copy keeps the distance between position and at; words
+    put in or left out shift it by less than the item's length.
+    """
+    shifts = defaultdict(list)
+    for hit in hits:
+        shifts[hit["position"] - hit["at"]].append(hit)
+    order, best = sorted(shifts), 0
+    for start in order:
+        near = order[bisect_right(order, start - size) : bisect_left(order, start + size)]
+        positions, places, values, same = set(), set(), {}, True
+        for shift in sorted(near, key=lambda s: (s != start, -len(shifts[s]), abs(s - start))):
+            for hit in [h for h in shifts[shift] if h["position"] not in positions and h["at"] not in places]:
+                positions.add(hit["position"])
+                places.add(hit["at"])
+                same = same and all(values.setdefault(a, b) == b for a, b in zip(hit["own"], hit["slots"], strict=True))
+        if same:
+            best = max(best, len(places))
+    return best
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that contain benchmark items (item_id, text), also with other numbers, names or units.
 
     Texts are reduced to lower-case words; numbers, capitalised words inside a
     sentence and units after a number become placeholders.  A window of ``width``
-    words matches if the templates are equal and the slots are consistent: what
-    stands for a value of the item is the same wherever that value occurs.  A
-    document is reported if such windows make up ``least_share`` of an item's.
+    words matches if the templates are equal.  A document is reported if matching
+    windows make up ``least_share`` of an item's, either word for word or at one
+    place where the slots are consistent: what stands for a value of the item is
+    the same wherever that value occurs in the item.
 
     The benchmark sends a bit filter of fixed size to all tasks; only document
     windows that pass it are joined with the benchmark's windows.
@@ -104,12 +131,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
     filtered = docs.sparkSession.sparkContext.broadcast(bits)
 
     found = staged(template_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), width, filtered), "matching_windows")
-    distinct = lambda c: F.size(F.array_distinct(c))
-    pairs = distinct(F.arrays_zip("own", "slots"))
-    hits = found.join(items, "window").filter((pairs == distinct("own")) & (pairs == distinct("slots")))
-    hits = hits.groupBy(F.col("id").alias("doc_id"), "item_id", "at").agg(F.lit(1).alias("one")).groupBy("doc_id", "item_id").agg(F.count("*").alias("n_windows"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("size"))
-    return hits.join(sizes, "item_id").withColumn("share", F.col("n_windows") / F.col("size")).filter(F.col("share") >= least_share).select("doc_id", "item_id", "n_windows", "share")
+    hits = found.join(items, "window").groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.collect_list(F.struct("position", "at", "own", "slots")).alias("hits"))
+    hits = hits.join(sizes, "item_id").filter(F.size(F.array_distinct("hits.at")) >= least_share * F.col("size"))
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            n = []
+            for found, size in batch[["hits", "size"]].itertuples(index=False):
+                copied = {h["at"] for h in found if list(h["own"]) == list(h["slots"])}
+                n.append(max(len(copied), consistent_windows(found, size)))
+            yield batch[["doc_id", "item_id"]].assign(n_windows=n, share=np.array(n, float) / batch["size"])
+
+    kinds = [hits.schema[name].dataType.simpleString() for name in ("doc_id", "item_id")]
+    return hits.mapInPandas(judge, f"doc_id {kinds[0]}, item_id {kinds[1]}, n_windows long, share double").filter(F.col("share") >= least_share)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

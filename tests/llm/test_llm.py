@@ -168,9 +168,13 @@ def test_benchmark_items_with_other_values(spark):
 
 def test_slots_must_be_consistent(spark):
     item = "take 5 red balls and then 5 blue balls and put all 5 into one box"
-    docs = [(1, item.replace("5", "8")), (2, "take 1 red balls and then 2 blue balls and put all 3 into one box")]
+    docs = [(1, item.replace("5", "8")), (2, "take 1 red balls and then 2 blue balls and put all 3 into one box"), (3, item.replace("5", "8").replace("and put", "and now put"))]
     found = contamination.contaminated(table(spark, docs), table(spark, [(1, item)], "item_id long, text string"), least_share=0.9)
     assert [r.doc_id for r in found.collect()] == [1]
+    found = contamination.contaminated(table(spark, docs), table(spark, [(1, item)], "item_id long, text string"), least_share=0.2)
+    assert {r.doc_id for r in found.collect()} == {1, 3}
+    found = contamination.contaminated(table(spark, docs), table(spark, [(1, item)], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [1]
 
 
 @pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.93), (toxicity.document_toxicity, "toxic", 0.88)])
