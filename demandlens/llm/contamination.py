@@ -28,6 +28,8 @@ SLOT = np.array([0, 11, 13, 17], np.uint64)
 #: The filter of benchmark windows that is sent to the executors has this many bits, whatever the size of the benchmark.
 FILTER_BITS = 1 << 23
 TOKENS_KEPT = 1_000_000
+#: Sets hashes of windows with their own words apart from those of templates.
+VERBATIM = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens(dict):
@@ -42,8 +44,8 @@ class Tokens(dict):
         return packed
 
 
-def template(text: str, known: Tokens, width: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Hashes of all windows of ``width`` template words (0: mostly placeholders), which words are slots, and the words."""
+def template(text: str, known: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Hashes of the template's words and of the text's own, which words are slots, and the words."""
     found = TOKEN.findall(text)
     packed = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
     kind = (packed & np.uint64(7)).astype(np.int8)
@@ -52,34 +54,49 @@ def template(text: str, known: Tokens, width: int) -> tuple[np.ndarray, np.ndarr
     kind[(kind == NAME) & (before == STOP) | (kind == UNIT) & (before != NUMBER)] = PLAIN
     real = np.flatnonzero(kind != STOP)
     kind, words = kind[real], packed[real] >> np.uint64(3)
-    words = np.where(kind == PLAIN, words, SLOT[kind])
-    hashes = window_hashes(words, width)
     slots = kind != PLAIN
-    if len(hashes):
-        count = np.cumsum(np.r_[0, slots])
-        hashes[2 * (count[width:] - count[:-width]) > width] = 0
-    return hashes, slots, [found[i] for i in real.tolist()] if slots.any() else []
+    return np.where(slots, SLOT[kind], words), words, slots, [found[i] for i in real.tolist()] if slots.any() else []
 
 
-def template_windows(texts: DataFrame, width: int, wanted: object = None) -> DataFrame:
-    """Windows of ``texts`` (id, text) as rows id, position, window and slots (the words behind the placeholders)."""
+def template_windows(texts: DataFrame, width: int, wanted: object = None, widths: tuple[int, ...] = ()) -> DataFrame:
+    """Windows of ``texts`` (id, text) as rows id, position, window, slots (the words behind the placeholders) and words (the window's length).
+
+    Each window has a row for its own words, with null slots, and one for its
+    template unless placeholders prevail in it.  Without ``widths``, a text
+    shorter than ``width`` is one window.  With the filter ``wanted``, repeats of
+    a window word for word are left out.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Tokens()
         bits = None if wanted is None else wanted.value
+
+        def used(hashes: np.ndarray) -> np.ndarray:
+            if bits is None:
+                return np.ones(len(hashes), bool)
+            place = hashes % np.uint64(FILTER_BITS)
+            return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
         for batch in batches:
             rows = []
             for key, text in batch[["id", "text"]].itertuples(index=False):
-                hashes, slots, words = template(text or "", known, width)
-                use = hashes != 0
-                if bits is not None:
-                    place = hashes % np.uint64(FILTER_BITS)
-                    use &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                for i in np.flatnonzero(use).tolist():
-                    rows.append((key, i, int(hashes[i].view(np.int64)), [words[k].lower() for k in range(i, i + width) if slots[k]]))
-            yield pd.DataFrame(rows, columns=["id", "position", "window", "slots"])
-
-    return texts.mapInPandas(cut, f"id {texts.schema['id'].dataType.simpleString()}, position long, window long, slots array<string>")
+                hashes, own, slots, words = template(text or "", known)
+                count = np.cumsum(np.r_[0, slots])
+                for n in widths or (min(width, len(own)),):
+                    if not 0 < n <= len(own):
+                        continue
+                    same = window_hashes(own, n) ^ VERBATIM
+                    seen = set()
+                    for i in np.flatnonzero(used(same)).tolist():
+                        if bits is None or same[i] not in seen:
+                            seen.add(same[i])
+                            rows.append((key, i, int(same[i].view(np.int64)), None, n))
+                    like = window_hashes(hashes, n)
+                    for i in np.flatnonzero(used(like) & (2 * (count[n:] - count[:-n]) <= n)).tolist():
+                        rows.append((key, i, int(like[i].view(np.int64)), [words[k].lower() for k in range(i, i + n) if slots[k]], n))
+            yield pd.DataFrame(rows, columns=["id", "position", "window", "slots", "words"])
+
+    return texts.mapInPandas(cut, f"id {texts.schema['id'].dataType.simpleString()}, position long, window long, slots array<string>, words int")
 
 
 def consistent_windows(hits: list, size: int) -> int:
@@ -119,29 +136,34 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
     The benchmark sends a bit filter of fixed size to all tasks; only document
     windows that pass it are joined with the benchmark's windows.
 
-    Windows in which placeholders prevail, and items with fewer than ``width``
-    words, match nothing; null and empty texts neither.  Items with the same id
+    Windows in which placeholders prevail match only word for word.  Items with
+    fewer than ``width`` words are one window, so an item of one word is found
+    wherever that word stands.  Null and empty texts match nothing.  Items with the same id
     count as one.  Returns doc_id, item_id, n_windows and share for each match.
     """
     items = benchmark.select(F.col("item_id").alias("id"), "text").filter("id is not null")
-    items = staged(template_windows(items, width), "benchmark_windows").select(F.col("id").alias("item_id"), F.col("position").alias("at"), "window", F.col("slots").alias("own"))
+    items = staged(template_windows(items, width), "benchmark_windows").select(F.col("id").alias("item_id"), F.col("position").alias("at"), "window", F.col("slots").alias("own"), "words")
+    widths = tuple(sorted(r.words for r in items.select("words").distinct().collect())) or (width,)
+    items = items.drop("words")
     places = items.select(F.pmod("window", F.lit(FILTER_BITS)).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
     filtered = docs.sparkSession.sparkContext.broadcast(bits)
 
-    found = staged(template_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), width, filtered), "matching_windows")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("size"))
+    found = staged(template_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), width, filtered, widths), "matching_windows")
+    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("size"), F.count_distinct(F.when(F.col("own").isNotNull(), F.col("at"))).alias("alike"))
     hits = found.join(items, "window").groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.collect_list(F.struct("position", "at", "own", "slots")).alias("hits"))
-    hits = hits.join(sizes, "item_id").filter(F.size(F.array_distinct("hits.at")) >= least_share * F.col("size"))
+    hits = hits.join(sizes, "item_id").filter(F.size(F.array_distinct("hits.at")) >= least_share * F.when(F.col("alike") > 0, F.col("alike")).otherwise(F.col("size")))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            n = []
-            for found, size in batch[["hits", "size"]].itertuples(index=False):
-                copied = {h["at"] for h in found if list(h["own"]) == list(h["slots"])}
-                n.append(max(len(copied), consistent_windows(found, size)))
-            yield batch[["doc_id", "item_id"]].assign(n_windows=n, share=np.array(n, float) / batch["size"])
+            best = []
+            for found, size, alike in batch[["hits", "size", "alike"]].itertuples(index=False):
+                like = [h for h in found if h["own"] is not None]
+                copied = len({h["at"] for h in found if h["own"] is None})
+                n = max(len({h["at"] for h in like if list(h["own"]) == list(h["slots"])}), consistent_windows(like, size))
+                best.append(max((copied / size, copied), (n / max(1, alike), n)))
+            yield batch[["doc_id", "item_id"]].assign(n_windows=[n for _, n in best], share=[share for share, _ in best])
 
     kinds = [hits.schema[name].dataType.simpleString() for name in ("doc_id", "item_id")]
     return hits.mapInPandas(judge, f"doc_id {kinds[0]}, item_id {kinds[1]}, n_windows long, share double").filter(F.col("share") >= least_share)

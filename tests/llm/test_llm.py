@@ -177,6 +177,13 @@ def test_slots_must_be_consistent(spark):
     assert [r.doc_id for r in found.collect()] == [1]
 
 
+def test_short_items_and_items_full_of_values(spark):
+    short, full = "What is the capital of France?", "Add 12 km 7 kg 30 Paris 45 miles 8 Rome 99 Berlin 3 hours 16 Madrid"
+    docs = [(1, f"They asked {short} and left"), (2, f"Now then. {full} and stop"), (3, "What is the size of France?"), (4, full.replace("7", "1").replace("99", "5").replace("45", "6"))]
+    found = contamination.contaminated(table(spark, docs), table(spark, [(1, short), (2, full)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.93), (toxicity.document_toxicity, "toxic", 0.88)])
 def test_held_out_labels(spark, sf001, job, label, least):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
