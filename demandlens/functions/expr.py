@@ -74,6 +74,11 @@ def as_date(value: Union[str, _dt.date]) -> _dt.date:
     return _dt.date.fromisoformat(str(value)[:10])
 
 
+def midnight(day: Union[str, _dt.date]) -> Column:
+    """The start of a day as a timestamp without a time zone, so that no session setting shifts it."""
+    return F.to_timestamp_ntz(F.lit(f"{as_date(day)} 00:00:00"))
+
+
 def add_months(day: _dt.date, k: int) -> _dt.date:
     """Calendar month arithmetic on a month start, done once on the driver."""
     m = day.year * 12 + (day.month - 1) + k

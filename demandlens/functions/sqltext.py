@@ -31,6 +31,11 @@ def acc(err: str, actual: str, floored: bool = True) -> str:
     return floor_zero(a) if floored else a
 
 
+def minus(a: str, b: str) -> str:
+    """``a - b``, NULL where both are the same infinity."""
+    return f"(CASE WHEN isnan(({a}) - ({b})) THEN NULL ELSE ({a}) - ({b}) END)"
+
+
 def month(k: int, as_of: str = AS_OF) -> str:
     """Date literal of ``M+k``."""
     return f"DATE '{add_months(report_month(as_of), k).isoformat()}'"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions import sqltext as _q
-from demandlens.functions.expr import accuracy, month_between, month_is, ratio, report_month, stripped
+from demandlens.functions.expr import accuracy, minus, month_between, month_is, ratio, report_month, stripped
 from demandlens.operators.common import PID
 from demandlens.operators.rollup import DEFAULT_AS_OF
 
@@ -40,7 +40,7 @@ def _with_accuracy(df: DataFrame) -> DataFrame:
     return (
         df.withColumn("df_acc", accuracy("df_abs_err", "actual", floored=False))
         .withColumn("stat_acc", accuracy("stat_abs_err", "actual", floored=False))
-        .withColumn("fva", F.col("df_acc") - F.col("stat_acc"))
+        .withColumn("fva", minus("df_acc", "stat_acc"))
     )
 
 
@@ -107,7 +107,7 @@ def portfolio_accuracy_summary(errors: DataFrame, as_of=DEFAULT_AS_OF) -> DataFr
     return (
         g.withColumn("df_acc", accuracy("df_abs_err", "actual", floored=False))
         .withColumn("stat_acc", accuracy("stat_abs_err", "actual", floored=False))
-        .withColumn("fva", F.col("df_acc") - F.col("stat_acc"))
+        .withColumn("fva", minus("df_acc", "stat_acc"))
         .withColumn("bias", ratio(F.col("actual") - F.col("df_l2"), "actual"))
     )
 
@@ -162,7 +162,7 @@ _ACC_COLS = (
 )
 _ACC_OUT = (
     f"{_q.acc('df_abs_err', 'actual', False)} AS df_acc, {_q.acc('stat_abs_err', 'actual', False)} AS stat_acc, "
-    f"{_q.acc('df_abs_err', 'actual', False)} - {_q.acc('stat_abs_err', 'actual', False)} AS fva"
+    f"{_q.minus(_q.acc('df_abs_err', 'actual', False), _q.acc('stat_abs_err', 'actual', False))} AS fva"
 )
 _CONFORMED_ONLY = (
     "conformed AS (SELECT * EXCLUDE (sales_date), CAST(date_trunc('month', sales_date) AS DATE) AS month "

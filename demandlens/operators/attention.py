@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 from functools import reduce
 from typing import Dict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.expr import add_months, report_month
+from demandlens.functions.expr import add_months, midnight, report_month
 from demandlens.operators.common import PID
 
 # Report sections that list items, and the insight table behind each.
@@ -46,9 +45,8 @@ def attention_uptake(listed: DataFrame, log: DataFrame, as_of) -> DataFrame:
     Report titles are ignored, as they need not identify a portfolio.
     """
     m0 = report_month(as_of)
-    first, end = (_dt.datetime.combine(d, _dt.time()) for d in (m0, add_months(m0, 1)))
     acted = (
-        log.filter((F.col("created_at") >= F.lit(first)) & (F.col("created_at") < F.lit(end)))
+        log.filter((F.col("created_at") >= midnight(m0)) & (F.col("created_at") < midnight(add_months(m0, 1))))
         .select("section", F.col("catalog_number").alias("report_key"))
         .distinct()
         .withColumn("_acted", F.lit(1))

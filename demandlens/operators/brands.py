@@ -61,7 +61,7 @@ def brand_scorecard(brand_acc: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     out = (
         m1.withColumn("orders_share", ratio("actual", F.sum("actual").over(whole)))
         .withColumn("df_err_share", ratio("df_abs_err", F.sum("df_abs_err").over(whole)))
-        .withColumn("fva", F.col("df_acc") - F.col("stat_acc"))
+        .withColumn("fva", minus("df_acc", "stat_acc"))
         .withColumn("bias", ratio(F.col("actual") - F.col("df_l2"), "actual"))
     )
     out = ranked(out, [PID], scorecard_order())
@@ -108,7 +108,7 @@ _SCORE_CTE = (
     "score0 AS (SELECT portfolio_id, brand, actual, df_abs_err, "
     + _q.ratio("actual", "sum(actual) OVER (PARTITION BY portfolio_id)") + " AS orders_share, "
     + _q.ratio("df_abs_err", "sum(df_abs_err) OVER (PARTITION BY portfolio_id)") + " AS df_err_share, "
-    "df_acc - stat_acc AS fva, " + _q.ratio("actual - df_l2", "actual") + " AS bias FROM bacc WHERE month = "
+    + _q.minus("df_acc", "stat_acc") + " AS fva, " + _q.ratio("actual - df_l2", "actual") + " AS bias FROM bacc WHERE month = "
     + _q.month(-1) + "), "
     "score AS (SELECT *, CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY df_err_share DESC NULLS LAST, "
     "brand ASC NULLS LAST) AS INTEGER) AS rank FROM score0)"

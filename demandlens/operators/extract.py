@@ -12,13 +12,12 @@ shuffle join, whose hot item key AQE's skew handling splits.
 
 from __future__ import annotations
 
-import datetime as _dt
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.expr import add_months, as_date, month_start
+from demandlens.functions.expr import add_months, as_date, midnight, month_start
 from demandlens.sources.schemas import (
     DEMAND_COLUMNS, DEMAND_MEASURES, FACT_MEASURES, LOCATION_COLUMNS, PRODUCT_COLUMNS,
 )
@@ -28,11 +27,10 @@ GROUP_COLUMNS = LOCATION_COLUMNS + PRODUCT_COLUMNS + ("month", "item_id", "gim_i
 
 def in_months(fact: DataFrame, first_month, last_month) -> DataFrame:
     """Facts of ``first_month`` (None: no lower bound) to ``last_month``, both included."""
-    end = _dt.datetime.combine(add_months(as_date(last_month).replace(day=1), 1), _dt.time())
-    facts = fact.filter(F.col("sales_date") < F.lit(end))
+    facts = fact.filter(F.col("sales_date") < midnight(add_months(as_date(last_month).replace(day=1), 1)))
     if first_month is None:
         return facts
-    return facts.filter(F.col("sales_date") >= F.lit(_dt.datetime.combine(as_date(first_month), _dt.time())))
+    return facts.filter(F.col("sales_date") >= midnight(first_month))
 
 
 def star_rows(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions import sqltext as _q
-from demandlens.functions.expr import accuracy
+from demandlens.functions.expr import accuracy, minus
 from demandlens.sources.schemas import HISTORY_COLUMNS
 
 SLICE_KEY = ("portfolio_id", "month", "report_key")
@@ -39,7 +39,7 @@ def history_accuracy_trend(latest: DataFrame) -> DataFrame:
     return (
         g.withColumn("df_acc", accuracy("df_abs_err", "actual", floored=False))
         .withColumn("stat_acc", accuracy("stat_abs_err", "actual", floored=False))
-        .withColumn("fva", F.col("df_acc") - F.col("stat_acc"))
+        .withColumn("fva", minus("df_acc", "stat_acc"))
     )
 
 
@@ -82,8 +82,8 @@ HISTORY_ACCURACY_TREND_SQL = (
     f"WITH {_LATEST_CTE}, g AS (SELECT portfolio_id, month, count(*) AS items, coalesce(sum(actual), 0) AS actual, "
     "coalesce(sum(df_abs_err), 0) AS df_abs_err, coalesce(sum(stat_abs_err), 0) AS stat_abs_err FROM latest "
     f"GROUP BY ALL) SELECT *, {_q.acc('df_abs_err', 'actual', False)} AS df_acc, "
-    f"{_q.acc('stat_abs_err', 'actual', False)} AS stat_acc, {_q.acc('df_abs_err', 'actual', False)} - "
-    f"{_q.acc('stat_abs_err', 'actual', False)} AS fva FROM g"
+    f"{_q.acc('stat_abs_err', 'actual', False)} AS stat_acc, "
+    f"{_q.minus(_q.acc('df_abs_err', 'actual', False), _q.acc('stat_abs_err', 'actual', False))} AS fva FROM g"
 )
 HISTORY_SEGMENT_MIGRATION_SQL = (
     f"WITH {_LATEST_CTE}, s AS (SELECT portfolio_id, report_key, month, segment FROM latest "

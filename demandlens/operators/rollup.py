@@ -1,23 +1,27 @@
 """Item rollup: scoped demand summed across locations, and the top-item cap.
 
-The rollup is the one large shuffle of a portfolio run.  :func:`item_sums`
-pre-aggregates scoped rows to ``(portfolio, franchise, item, level 7, level 5,
-level 6, month)``.  The brand-level choice and the final rollup both read that
+The rollup is the one large shuffle of a portfolio run.  :func:`scoped_item_sums`
+sums demand to ``(portfolio, franchise, item, level 7, level 5, level 6, month)``.  The brand-level choice and the final rollup both read that
 much smaller result; write it once, and demand is scanned and shuffled once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence, Tuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.expr import add_months, month_between, report_month
+from demandlens.functions.expr import add_months, month_between, null_if_blank, report_month
 from demandlens.operators.common import PID, semi_join, top_k
 from demandlens.functions import sqltext as _q
-from demandlens.operators.scope import SCOPE_CTES, choose_brand_level, override_hit
+from demandlens.operators.scope import (
+    SCOPE_CTES, choose_brand_level, column_named, columns_in_use, override_hit, scope_index,
+)
 from demandlens.sources.schemas import QUANTITY_MEASURES
+from demandlens.sources.workspace import staged
 
 ROLLUP_KEYS = (PID, "franchise", "report_key", "level7", "brand", "month")
 DEFAULT_AS_OF = "2024-07-01"
@@ -56,6 +60,38 @@ def item_sums(scoped: DataFrame, override_pairs: Sequence[Tuple[str, str]] = ())
     )
 
 
+def scoped_item_sums(demand: DataFrame, portfolios: DataFrame, override_pairs: Sequence[Tuple[str, str]] = ()) -> DataFrame:
+    """:func:`item_sums` of all portfolios' scoped rows, summed before portfolios multiply them.
+
+    Demand is joined to the scope index, one match per row, and summed per set of
+    portfolios, item and month, across all locations that the same portfolios
+    cover.  Only those sums are then copied to each portfolio and summed again.
+    """
+    used = columns_in_use(portfolios)
+    index = staged(scope_index(demand, portfolios, used), "scope-index")
+    cell = [c for c in index.columns if c not in ("portfolios", "scope_id")]
+    rows = demand.withColumn("_override", override_hit(override_pairs))
+    rows = rows.join(index.drop("portfolios").withColumnsRenamed({c: f"_i_{c}" for c in cell}),
+                     reduce(and_, [F.col(c).eqNullSafe(F.col(f"_i_{c}")) for c in cell]))
+    levels = ["franchise", "level5", "level6", "level7"]
+    keys = list(dict.fromkeys(["scope_id", *levels, *used["report"], "month"]))
+    sums = rows.groupBy(*keys).agg(
+        *[F.sum(m).alias(m) for m in QUANTITY_MEASURES],
+        *[F.sum(F.col(m) * F.col("uom")).alias(f"_converted_{m}") for m in QUANTITY_MEASURES],
+        F.bool_or("_override").alias("_override"),
+    )
+    covering = index.select("scope_id", "portfolios").distinct().select("scope_id", F.explode("portfolios").alias("_p"))
+    each = sums.join(covering, "scope_id").select("*", "_p.*")
+    key = column_named(F.coalesce(null_if_blank("report_level"), F.lit("catalog_number")), used["report"])
+    each = each.select(
+        PID, key.alias("report_key"), *levels, "month", "_override",
+        *[F.when(F.col("convert_uom") == 1, F.col(f"_converted_{m}")).otherwise(F.col(m)).alias(m) for m in QUANTITY_MEASURES],
+    )
+    return each.groupBy(PID, "franchise", "report_key", "level7", "level5", "level6", "month").agg(
+        *[F.sum(m).alias(m) for m in QUANTITY_MEASURES], F.bool_or("_override").alias("_override")
+    )
+
+
 def rollup_sums(sums: DataFrame, min_brand_members: int = 10) -> DataFrame:
     """The rollup of :func:`item_sums` rows without ``blended``; it does not depend on the report month."""
     choice = choose_brand_level(sums, min_brand_members)

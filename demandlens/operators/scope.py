@@ -131,6 +131,37 @@ def scope_matches(
     )
 
 
+def columns_in_use(portfolios: DataFrame) -> dict:
+    """The demand columns that report definitions name: ``product``, ``location`` and ``report`` columns.
+
+    At most one name per demand column comes back from the cluster.
+    """
+    level = F.coalesce(null_if_blank("report_level"), F.lit("catalog_number"))
+    named = portfolios.agg(
+        F.collect_set("product_level").alias("product"), F.collect_set("location_level").alias("location"),
+        F.collect_set(level).alias("report"),
+    ).first()
+    known = PRODUCT_COLUMNS + LOCATION_COLUMNS
+    return {
+        "product": tuple(c for c in PRODUCT_COLUMNS if c in named["product"]),
+        "location": tuple(c for c in LOCATION_COLUMNS if c in named["location"]),
+        "report": tuple(c for c in known if c in named["report"]),
+    }
+
+
+def scope_index(demand: DataFrame, portfolios: DataFrame, used: dict) -> DataFrame:
+    """Which portfolios cover which cell: one row per distinct cell of filter columns that any portfolio covers.
+
+    ``portfolios`` lists them with their unit conversion and report level;
+    ``scope_id`` is equal where that list is, so cells that the same portfolios
+    cover can be summed together.  Scope is decided once per cell, not per row.
+    """
+    cell = ["dataset", *used["location"], *used["product"]]
+    matches = scope_matches(demand.select(*cell).distinct(), portfolios, used["product"])
+    covered = matches.groupBy(*cell).agg(F.array_sort(F.collect_list(F.struct(PID, "convert_uom", "report_level"))).alias("portfolios"))
+    return covered.withColumn("scope_id", F.xxhash64("portfolios"))
+
+
 def portfolio_scope(
     demand: DataFrame, portfolios: DataFrame, product_levels: Optional[Sequence[str]] = None
 ) -> DataFrame:

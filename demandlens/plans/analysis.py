@@ -10,10 +10,10 @@ needs them::
     forecast errors -> brand accuracy -> scorecard -> brand charts
                                       -> contribution -> error-heavy chart
 
-Every attribute is a DataFrame built on first use.  The rollup is written to the
+Every attribute is a DataFrame built on first use.  The item sums are written to the
 shared folder when first needed, so each analysis scans and shuffles demand once;
-all else is lazy.  ``write_shared()`` also writes the forecast errors and the panel,
-for runs that read them many times.
+all else is lazy.  ``write_shared()`` also writes the rollup, the forecast errors and
+the panel, for runs that read them many times.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ class PortfolioAnalysis:
     @cached_property
     def item_sums(self) -> DataFrame:
         """Scoped rows summed per item, month and both candidate brand levels."""
-        return staged(rollup.item_sums(self.scoped, self.override_pairs), "item-sums")
+        return staged(rollup.scoped_item_sums(self.demand, self.portfolios, self.override_pairs), "item-sums")
 
     @cached_property
     def brand_levels(self) -> DataFrame:
@@ -80,7 +80,7 @@ class PortfolioAnalysis:
     @cached_property
     def rollup_sums(self) -> DataFrame:
         """The rollup without what depends on the report month."""
-        return staged(rollup.rollup_sums(self.item_sums), "item-rollup")
+        return rollup.rollup_sums(self.item_sums)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -131,7 +131,8 @@ class PortfolioAnalysis:
         return insights.growth_shifts(self.growth, self.depth, self.as_of)
 
     def write_shared(self) -> "PortfolioAnalysis":
-        """Writes the forecast errors and the scored panel, which most results read, and reads them from there."""
+        """Writes the rollup, forecast errors and scored panel, which most results read, and reads them from there."""
+        self.__dict__["rollup_sums"] = staged(self.rollup_sums, "item-rollup")
         self.__dict__["errors"] = staged(self.errors, "forecast-errors")
         self.__dict__["panel"] = staged(self.panel, "scored-panel")
         return self

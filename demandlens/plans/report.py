@@ -133,7 +133,8 @@ def mail_outbox(portfolios: DataFrame, charts: Dict[str, DataFrame], as_of, subj
         t = charts[name]
         cols = [c for c in t.columns if c != PID]
         data = t.groupBy(PID).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
-        out = out.join(data, PID, "left")
+        none = F.array().cast(data.schema[name].dataType)
+        out = out.join(data, PID, "left").withColumn(name, F.coalesce(name, none))
     return out
 
 

@@ -6,12 +6,10 @@ conformed demand is the single entry point the portfolio jobs read.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.functions.expr import as_date, month_start
+from demandlens.functions.expr import midnight, month_start
 from demandlens.sources import schemas as S
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -82,7 +80,7 @@ def read_demand(spark: SparkSession, path: str, format: str = "parquet", before=
     """
     raw = read_raw_demand(spark, path, format)
     if before is not None:
-        raw = raw.filter(F.col("sales_date") < F.lit(_dt.datetime.combine(as_date(before), _dt.time())))
+        raw = raw.filter(F.col("sales_date") < midnight(before))
     return conform(raw)
 
 

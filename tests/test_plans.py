@@ -1,11 +1,24 @@
-"""What the physical plans must keep to at any scale."""
+"""What plans must keep to at any scale: which files they read, and sums before copies."""
 
 import pytest
 
+from compare import rows_of_spark
 from demandlens import jobs
+from demandlens.operators import rollup
+from demandlens.plans.analysis import PortfolioAnalysis
 
 
 @pytest.mark.parametrize("job", [jobs.report_payload, jobs.error_increase_items, jobs.scored_panel, jobs.growth_shifts, jobs.brand_scorecard])
 def test_portfolio_results_do_not_scan_demand_again(spark, sf0001, job):
-    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("demand.parquet") == 0 and "item-rollup" in plan
+    files = job(spark, sf0001).inputFiles()
+    assert files and not [f for f in files if "/demand.parquet" in f]
+
+
+def _rounded(df):
+    return sorted((tuple(round(v, 4) + 0.0 if isinstance(v, float) else v for v in r) for r in rows_of_spark(df)), key=repr)
+
+
+@pytest.mark.parametrize("pairs", [(), (("Germany", "Trauma"),)])
+def test_sums_before_scope_equal_sums_of_scoped_rows(spark, odd, pairs):
+    a = PortfolioAnalysis.from_tables(spark, odd)
+    assert _rounded(rollup.scoped_item_sums(a.demand, a.portfolios, pairs)) == _rounded(rollup.item_sums(a.scoped, pairs))

@@ -25,10 +25,14 @@ def test_mail_fields(spark, odd):
 
 
 def test_mail_attaches_every_chart(spark, sf001):
-    out = jobs.mail_outbox(spark, sf001)
+    """Each chart column holds the rows of the query of that name; a portfolio without any has an empty list."""
+    out = {r["portfolio_id"]: r for r in jobs.mail_outbox(spark, sf001).collect()}
+    assert len(out) == duck(sf001).execute("SELECT count(*) FROM portfolios").fetchone()[0]
     for name in report.CHART_TABLES:
-        assert name in out.columns
-    assert out.count() == duck(sf001).execute("SELECT count(*) FROM portfolios").fetchone()[0]
+        rows = {}
+        for r in getattr(jobs, name)(spark, sf001).collect():
+            rows.setdefault(r["portfolio_id"], []).append(tuple(v for c, v in r.asDict().items() if c != "portfolio_id"))
+        assert {p: sorted(map(tuple, r[name]), key=repr) for p, r in out.items()} == {p: sorted(rows.get(p, []), key=repr) for p in out}
 
 
 def test_growth_tree_nests_by_brand(spark, sf001):
