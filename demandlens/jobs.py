@@ -23,7 +23,7 @@ from demandlens.operators import (
 )
 from demandlens.operators import history as hist
 from demandlens.operators.rollup import DEFAULT_AS_OF
-from demandlens.plans import report, review
+from demandlens.plans import refresh, report, review
 from demandlens.plans.analysis import PortfolioAnalysis, write_insights
 from demandlens.sources import sinks, stores
 from demandlens.sources.workspace import run_dir, staged
@@ -432,6 +432,16 @@ def demand_refresh(spark: SparkSession, tables_dir: str, dataset: str = EXTRACT_
     return stores.read_demand_store(spark, store).filter(F.col("dataset") == dataset)
 
 
+def monthly_refresh_run(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Refreshes every demand dataset and the stored rollup; shows what changed per portfolio and month."""
+    base = run_dir(spark, "monthly-refresh")
+    portfolios = read_portfolios(spark, table_path(tables_dir, "portfolios"))
+    stores.load_demand(read_raw_demand(spark, table_path(tables_dir, "demand")), f"{base}/demand", f"{base}/quarantine")
+    refresh.build_rollup(spark, f"{base}/demand", f"{base}/rollup", portfolios)
+    return refresh.monthly_refresh(
+        spark, f"{base}/demand", f"{base}/rollup", read_star(spark, tables_dir), portfolios, as_of, f"{base}/run")
+
+
 def _history_store(spark: SparkSession, tables_dir: str, name: str) -> str:
     store = run_dir(spark, name)
     stores.import_history(read_history(spark, table_path(tables_dir, "metric_history")), store)

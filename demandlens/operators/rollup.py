@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import and_
-from typing import Sequence, Tuple
+from typing import Optional, Sequence, Tuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,9 +92,12 @@ def scoped_item_sums(demand: DataFrame, portfolios: DataFrame, override_pairs: S
     )
 
 
-def rollup_sums(sums: DataFrame, min_brand_members: int = 10) -> DataFrame:
-    """The rollup of :func:`item_sums` rows without ``blended``; it does not depend on the report month."""
-    choice = choose_brand_level(sums, min_brand_members)
+def rollup_sums(sums: DataFrame, min_brand_members: int = 10, levels: Optional[DataFrame] = None) -> DataFrame:
+    """The rollup of :func:`item_sums` rows without ``blended``; it does not depend on the report month.
+
+    ``levels`` gives each portfolio's brand level where ``sums`` are only some of its months.
+    """
+    choice = levels if levels is not None else choose_brand_level(sums, min_brand_members)
     with_brand = sums.join(choice.select(PID, "brand_level"), PID).withColumn(
         "brand", F.when(F.col("brand_level") == "level6", F.col("level6")).otherwise(F.col("level5"))
     )

@@ -233,7 +233,7 @@ _MEMBERS_CTE = (
 _MEASURES_SQL = ", ".join(
     f"CASE WHEN p.convert_uom = 1 THEN c.{m} * c.uom ELSE c.{m} END AS {m}" for m in QUANTITY_MEASURES
 )
-_SCOPED_CTE = (
+SCOPED_CTE = (
     "scoped AS (SELECT p.portfolio_id, "
     + _q.column_case("coalesce(nullif(p.report_level, ''), 'catalog_number')", PRODUCT_COLUMNS + LOCATION_COLUMNS, "c.")
     + " AS report_key, c.catalog_number, c.country, c.business_unit, c.franchise, c.level5, c.level6, c.level7, "
@@ -248,7 +248,7 @@ _CHOICE_CTE = (
     "AS BIGINT) AS level5_count, CASE WHEN count(DISTINCT level5) + max(CASE WHEN level5 IS NULL THEN 1 ELSE 0 END) "
     "< 10 THEN 'level6' ELSE 'level5' END AS brand_level FROM scoped GROUP BY portfolio_id)"
 )
-SCOPE_CTES = ", ".join([_CONFORMED_CTE, _MEMBERS_CTE, _SCOPED_CTE, _CHOICE_CTE])
+SCOPE_CTES = ", ".join([_CONFORMED_CTE, _MEMBERS_CTE, SCOPED_CTE, _CHOICE_CTE])
 
 PORTFOLIO_LOAD_SQL = f"WITH {_MEMBERS_CTE} SELECT portfolio_id, side, level, value FROM members"
 PORTFOLIO_SCOPE_SQL = f"WITH {SCOPE_CTES} SELECT * FROM scoped"

@@ -107,8 +107,8 @@ def refresh_demand(
     keep_through = add_months(report_month(as_of), -2)
     rows = extract.filter(F.col("dataset") == dataset)
     begun, finished = (f"{store}/_first_load/{state}/{quote(dataset, safe='')}" for state in ("begun", "finished"))
-    stored = read_demand_store(spark, store).filter(F.col("dataset") == dataset) if _exists(spark, store) else None
-    broken_off = _exists(spark, begun) and not _exists(spark, finished)
+    stored = read_demand_store(spark, store).filter(F.col("dataset") == dataset) if path_exists(spark, store) else None
+    broken_off = path_exists(spark, begun) and not path_exists(spark, finished)
     if stored is None or broken_off or stored.isEmpty():
         mark = spark.range(1)
         mark.write.mode("overwrite").parquet(begun)
@@ -124,7 +124,34 @@ def refresh_demand(
     _write_partitions(data.unionByName(ph), store, DEMAND_PARTITIONS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def changed_partitions(spark: SparkSession, store: str, extract: DataFrame, datasets: DataFrame, after: _dt.date) -> DataFrame:
+    """Which (dataset, month) partitions after ``after`` an ``extract`` changes.
+
+    Compares row counts and digests per partition, with sums rounded so that the
+    order of additions doesn't matter.  Returns the changed partitions; pass them to
+    :func:`write_changed` with the same ``extract``.  Only ``datasets`` (column
+    ``dataset``) are touched, and only their later months are read.
+    """
+    measures = [f.name for f in S.DEMAND.fields if f.dataType == T.DoubleType()]
+    values = [F.round(F.col(c), 3) if c in measures else F.col(c) for c in S.DEMAND_COLUMNS]
+
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        found = rows.withColumn("_h", F.xxhash64(*values).cast("decimal(38,0)"))
+        return found.groupBy(*DEMAND_PARTITIONS).agg(F.struct(F.count("*").alias("n"), F.sum("_h").alias("h")).alias(side))
+
+    later = read_demand_store(spark, store).filter(F.col("month") > F.lit(after)).join(datasets, "dataset", "left_semi")
+    both = digests(later, "stored").join(digests(extract, "fresh"), list(DEMAND_PARTITIONS), "full")
+    return both.filter("not stored <=> fresh").select(*DEMAND_PARTITIONS, F.col("fresh").isNull().alias("emptied"))
+
+
+def write_changed(spark: SparkSession, store: str, extract: DataFrame, changed: DataFrame) -> None:
+    """Replaces the partitions in ``changed`` by their rows of ``extract``; emptied ones get a placeholder."""
+    data = extract.join(changed, list(DEMAND_PARTITIONS), "left_semi").select(*S.DEMAND_COLUMNS).withColumn(PLACEHOLDER, F.lit(False))
+    emptied = _placeholders(spark, changed.filter("emptied").select(*DEMAND_PARTITIONS), DEMAND_STORE)
+    _write_partitions(data.select(*DEMAND_STORE.fieldNames()).unionByName(emptied), store, DEMAND_PARTITIONS)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -176,7 +203,7 @@ def record_progress(spark: SparkSession, progress: str, month: _dt.date) -> None
 
 
 def done_months(spark: SparkSession, progress: str) -> set:
-    if not _exists(spark, progress):
+    if not path_exists(spark, progress):
         return set()
     return {r[0] for r in spark.read.schema(PROGRESS).parquet(f"{progress}/*").collect()}
 
@@ -187,7 +214,7 @@ def done_months(spark: SparkSession, progress: str) -> set:
 def append_usage_log(spark: SparkSession, events: DataFrame, log: str) -> None:
     """Appends kept events whose ``event_id`` the log does not hold yet (one row per event)."""
     new = events.dropDuplicates(["event_id"])
-    if _exists(spark, log):
+    if path_exists(spark, log):
         held = spark.read.schema(S.USAGE_LOG).parquet(log).select("event_id")
         new = new.join(held, "event_id", "left_anti")
     new.select(*S.USAGE_LOG.fieldNames()).write.mode("append").parquet(log)
