@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.expr import add_months, report_month
 from demandlens.operators import (
-    accuracy, approx, attention, drift, extract, insights, metrics, quality, rollup, scope, usage,
+    accuracy, approx, attention, drift, extract, forecast_value, insights, metrics, quality, rollup, scope, usage,
 )
 from demandlens.operators import history as hist
+from demandlens.operators import miss_risk as miss_model
 from demandlens.operators.rollup import DEFAULT_AS_OF
 from demandlens.plans import refresh, report, review
 from demandlens.plans.analysis import PortfolioAnalysis, write_insights
-from demandlens.sources import sinks, stores
+from demandlens.sources import reach_store, sinks, stores
 from demandlens.sources.workspace import run_dir, staged
 from demandlens.sources.tables import (
     conform, quarantined, read_demand, read_history, read_portfolios, read_raw_demand, read_scope_snapshots,
@@ -271,6 +272,16 @@ def portfolio_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.portfolio_validate(a.portfolios, raw, a.scoped)
 
 
+def portfolio_entry_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of report definitions that match no demand, with the spelling probably meant."""
+    return quality.portfolio_entry_check(_demand(spark, tables_dir), read_portfolios(spark, table_path(tables_dir, "portfolios")))
+
+
+def miss_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that the final forecast misses an item, for the last closed months and the report month."""
+    return miss_model.miss_risk(_demand(spark, tables_dir), AS_OF)
+
+
 def portfolio_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand covered per portfolio and items cut by the top-item cap."""
     a = analysis(spark, tables_dir)
@@ -318,6 +329,40 @@ def attention_uptake(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     return attention.attention_uptake(listed, _usage_log(spark, tables_dir), as_of)
 
 
+def planner_worklist(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Each planner's items that need attention, across all their portfolios."""
+    a = analysis(spark, tables_dir, as_of).write_shared()
+    return attention.planner_worklist(attention.listed_items(a.insight_tables()), a.portfolios, _usage_log(spark, tables_dir), as_of)
+
+
+def override_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where planners' changes to the statistical forecast helped or hurt."""
+    return forecast_value.override_effect(analysis(spark, tables_dir).panel, AS_OF)
+
+
+def recommended_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coming months with both forecasts weighted by how well they served each item."""
+    return forecast_value.recommended_forecast(staged(analysis(spark, tables_dir).panel, "scored-panel"), AS_OF)
+
+
+def error_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast errors of the last three closed months in money, per portfolio item."""
+    a = analysis(spark, tables_dir)
+    return forecast_value.error_cost(a.demand, a.portfolios, AS_OF)
+
+
+def naive_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both forecasts against repeating last year's orders."""
+    return forecast_value.naive_benchmark(_demand(spark, tables_dir, before=AS_OF), AS_OF)
+
+
+def item_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different items ordered over a quarter, a year and two years, from stored monthly sketches."""
+    store = run_dir(spark, "item-sketches")
+    reach_store.write_item_sketches(_demand(spark, tables_dir), store)
+    return reach_store.item_reach(spark, store)
+
+
 def history_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest written history row per portfolio, month and item."""
     return hist.history_latest(read_history(spark, table_path(tables_dir, "metric_history")))

@@ -164,20 +164,20 @@ _ACC_OUT = (
     f"{_q.acc('df_abs_err', 'actual', False)} AS df_acc, {_q.acc('stat_abs_err', 'actual', False)} AS stat_acc, "
     f"{_q.minus(_q.acc('df_abs_err', 'actual', False), _q.acc('stat_abs_err', 'actual', False))} AS fva"
 )
-_CONFORMED_ONLY = (
+CONFORMED_ONLY = (
     "conformed AS (SELECT * EXCLUDE (sales_date), CAST(date_trunc('month', sales_date) AS DATE) AS month "
     "FROM demand WHERE dataset IS NOT NULL AND sales_date IS NOT NULL)"
 )
 DATASET_ACCURACY_TREND_SQL = (
-    f"WITH {_CONFORMED_ONLY}, {_CLOSED}, g AS (SELECT dataset, month, {_ACC_COLS} FROM closed GROUP BY ALL) "
+    f"WITH {CONFORMED_ONLY}, {_CLOSED}, g AS (SELECT dataset, month, {_ACC_COLS} FROM closed GROUP BY ALL) "
     f"SELECT *, {_ACC_OUT} FROM g"
 )
 LOCATION_ACCURACY_SQL = (
-    f"WITH {_CONFORMED_ONLY}, {_CLOSED}, g AS (SELECT dataset, upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country, month, {_ACC_COLS} "
+    f"WITH {CONFORMED_ONLY}, {_CLOSED}, g AS (SELECT dataset, upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country, month, {_ACC_COLS} "
     f"FROM closed GROUP BY ALL) SELECT *, {_ACC_OUT} FROM g"
 )
 HIERARCHY_ACCURACY_ROLLUP_SQL = (
-    f"WITH {_CONFORMED_ONLY}, {_CLOSED}, g AS ("
+    f"WITH {CONFORMED_ONLY}, {_CLOSED}, g AS ("
     f"SELECT dataset, month, 'all' AS level, CAST(NULL AS VARCHAR) AS value, {_ACC_COLS} FROM closed GROUP BY ALL "
     + " ".join(
         f"UNION ALL SELECT dataset, month, '{c}' AS level, {c} AS value, {_ACC_COLS} FROM closed GROUP BY ALL"
@@ -186,7 +186,7 @@ HIERARCHY_ACCURACY_ROLLUP_SQL = (
     + f") SELECT *, {_ACC_OUT} FROM g"
 )
 FORECAST_LAG_ACCURACY_SQL = (
-    f"WITH {_CONFORMED_ONLY}, lagged AS (SELECT * FROM conformed WHERE month < {_q.month(0)} AND actual IS NOT NULL "
+    f"WITH {CONFORMED_ONLY}, lagged AS (SELECT * FROM conformed WHERE month < {_q.month(0)} AND actual IS NOT NULL "
     "AND df_l2 IS NOT NULL AND df_l1 IS NOT NULL AND df_l0 IS NOT NULL), "
     "g AS (SELECT dataset, month, sum(actual) AS actual, sum(abs(actual - df_l2)) AS e2, sum(abs(actual - df_l1)) AS e1, "
     "sum(abs(actual - df_l0)) AS e0 FROM lagged GROUP BY ALL) "

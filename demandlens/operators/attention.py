@@ -8,7 +8,7 @@ from typing import Dict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.expr import add_months, midnight, report_month
+from demandlens.functions.expr import add_months, midnight, null_if_blank, report_month
 from demandlens.operators.common import PID
 
 # Report sections that list items, and the insight table behind each.
@@ -55,3 +55,24 @@ def attention_uptake(listed: DataFrame, log: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("listed"), F.count("_acted").alias("acted")
     )
     return counts.withColumn("uptake", F.col("acted") / F.col("listed"))
+
+
+def planner_worklist(listed: DataFrame, portfolios: DataFrame, log: DataFrame, as_of) -> DataFrame:
+    """One row per planner and item that any of their portfolios lists, with the last time a reader acted on it.
+
+    Portfolios without a planner form one group.  Items of different report levels
+    stay apart, as an item number may equal the name of a product line.  Only
+    actions within the report month count, whatever section they came from.
+    """
+    m0 = report_month(as_of)
+    level = F.coalesce(null_if_blank("report_level"), F.lit("catalog_number"))
+    owners = portfolios.select(PID, null_if_blank("planner").alias("planner"), level.alias("report_level"))
+    items = listed.join(owners, PID).groupBy("planner", "report_level", "report_key").agg(
+        F.array_sort(F.collect_set(PID)).alias("portfolios"),
+        F.array_sort(F.collect_set("section")).alias("sections"),
+        F.count_distinct(PID, "section").alias("listings"),
+    )
+    month = (F.col("created_at") >= midnight(m0)) & (F.col("created_at") < midnight(add_months(m0, 1)))
+    acted = log.filter(month).groupBy(F.col("catalog_number").alias("report_key")).agg(F.max("created_at").alias("acted_at"))
+    return items.join(acted, "report_key", "left").select(
+        "planner", "report_level", "report_key", "portfolios", "sections", "listings", "acted_at")

@@ -7,6 +7,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlens.sources.workspace import staged
+
 PID = "portfolio_id"
 
 
@@ -25,6 +27,23 @@ def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: i
     return ranked(df, partition, order, name).filter(F.col(name) <= k)
 
 
+def ranked_overall(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Numbers all rows from 1 in ``order`` without bringing them into one task.
+
+    Rows are range-partitioned and sorted, which gives each its place in its
+    partition; the rows in earlier partitions are added.  Only one count per
+    partition is summed up in a single task.
+    """
+    sort = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = staged(sort.withColumn("_place", F.monotonically_increasing_id()), "ranked")
+    part, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    found = placed.withColumn("_part", part).join(F.broadcast(starts), "_part")  # one row per partition
+    return found.withColumn(name, F.col("_start") + row + 1).drop("_place", "_part", "_start")
+
+
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Column:
     cond = None
     for k in keys:

@@ -13,14 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.expr import month_between
+from demandlens.functions.expr import month_between, stripped
 from demandlens.functions import sqltext as _q
 from demandlens.operators.common import PID
 from demandlens.operators.rollup import DEFAULT_AS_OF, ROLLUP_CTES
-from demandlens.operators.scope import SCOPE_CTES
+from demandlens.operators.scope import SCOPE_CTES, portfolio_members
 from demandlens.sources.schemas import (
     DEMAND_COLUMNS, LOCATION_COLUMNS, PRODUCT_COLUMNS, PRODUCT_HIERARCHY,
 )
+from demandlens.sources.workspace import staged
 
 
 def fact_orphan_check(fact: DataFrame, product: DataFrame, location: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -184,6 +185,29 @@ def portfolio_overlap(scoped_cells: DataFrame) -> DataFrame:
     )
 
 
+def portfolio_entry_check(demand: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Entries of report definitions that match no demand row of their dataset, with the stored spelling probably meant.
+
+    ``suggestions`` are stored values that differ from the entry only in case or in
+    white space around them; ``missed_rows`` counts the rows that hold one of them
+    and that the portfolio's list doesn't name either.
+    """
+    members = portfolio_members(portfolios).join(portfolios.select(PID, "dataset"), PID)
+    text = ("dataset",) + LOCATION_COLUMNS + PRODUCT_COLUMNS
+    levels = [r[0] for r in members.select("level").distinct().collect() if r[0] in text]  # at most one per column
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("level"), F.col(c).alias("value")) for c in levels or ["dataset"]]))
+    stored = demand.select("dataset", pairs.alias("_p")).groupBy("dataset", "_p.level", "_p.value").agg(F.count("*").alias("_rows"))
+    stored = staged(stored.filter("value is not null"), "stored-values")
+    unmatched = members.join(stored, ["dataset", "level", "value"], "left_anti").withColumn("_plain", F.lower(stripped("value")))
+    meant = stored.select("dataset", "level", F.lower(stripped("value")).alias("_plain"), F.col("value").alias("_meant"), "_rows")
+    named = members.select(PID, "side", F.col("value").alias("_meant"), F.lit(True).alias("_named"))
+    found = unmatched.join(meant, ["dataset", "level", "_plain"], "left").join(named, [PID, "side", "_meant"], "left")
+    return found.groupBy(PID, "side", "level", "value").agg(
+        F.array_sort(F.collect_set("_meant")).alias("suggestions"),
+        F.coalesce(F.sum(F.when(F.col("_named").isNull(), F.col("_rows"))), F.lit(0)).alias("missed_rows"),
+    )
+
+
 # Reference SQL (DuckDB) for the tests.
 FACT_ORPHAN_CHECK_SQL = (
     "SELECT 'item' AS kind, count(*) AS orphan_facts, count(DISTINCT f.item_key) AS orphan_keys FROM sales_fact f "
@@ -268,3 +292,16 @@ UNCOVERED_DEMAND_SQL = (
     "sum(coalesce(actual, 0)) FILTER (WHERE uncovered) AS uncovered_actual FROM rows GROUP BY ALL "
     "HAVING uncovered_rows > 0"
 )
+_STORED_VALUES = " UNION ALL ".join(
+    f"SELECT dataset, '{c}' AS level, {c} AS value, count(*) AS n FROM conformed WHERE {c} IS NOT NULL GROUP BY ALL"
+    for c in ("dataset",) + LOCATION_COLUMNS + PRODUCT_COLUMNS
+)
+_PLAIN = "lower(regexp_replace({}.value, '^\\s+|\\s+$', '', 'g'))"
+PORTFOLIO_ENTRY_CHECK_SQL = (
+    f"WITH {SCOPE_CTES}, stored AS ({_STORED_VALUES}), lists AS (SELECT m.*, p.dataset FROM members m JOIN portfolios p USING (portfolio_id)) "
+    "SELECT m.portfolio_id, m.side, m.level, m.value, coalesce(list(s.value ORDER BY s.value) FILTER (WHERE s.value IS NOT NULL), []) AS suggestions, "
+    "coalesce(sum(s.n) FILTER (WHERE NOT EXISTS (SELECT 1 FROM lists o WHERE o.portfolio_id = m.portfolio_id AND o.side = m.side "
+    "AND o.value = s.value)), 0) AS missed_rows FROM lists m LEFT JOIN stored s ON s.dataset = m.dataset AND s.level = m.level "
+    f"AND {_PLAIN.format('s')} = {_PLAIN.format('m')} WHERE NOT EXISTS (SELECT 1 FROM stored x WHERE x.dataset = m.dataset "
+    "AND x.level = m.level AND x.value = m.value) GROUP BY ALL"
+)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.expr import stripped
-from demandlens.operators.common import ranked
+from demandlens.operators.common import ranked_overall
 
 LOG_COLUMNS = ("event_id", "type", "catalog_number", "title", "section", "created_at")
 
@@ -40,18 +40,14 @@ def usage_section_counts(log: DataFrame) -> DataFrame:
 
 
 def usage_item_engagement(log: DataFrame) -> DataFrame:
-    """Items ranked by how often readers act on them across all reports.
-
-    The ranking window spans all items; it runs on one row per item after
-    the aggregation, which is small next to the event log.
-    """
+    """Items ranked by how often readers act on them across all reports."""
     g = log.filter(F.col("catalog_number").isNotNull()).groupBy("catalog_number").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("title").alias("reports"),
         F.count_distinct("section").alias("sections"),
         F.max("created_at").alias("last_at"),
     )
-    return ranked(g, [], [F.col("events").desc(), F.col("catalog_number").asc()])
+    return ranked_overall(g, [F.col("events").desc(), F.col("catalog_number").asc()]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def usage_daily_counts(log: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """Usage events as a stream: the usage log and daily section counts, kept current as events arrive.
 
-Both queries read a folder that event files land in, de-duplicate deliveries
-by ``event_id`` in Structured Streaming state (no watermark, so an event is
-counted however late it arrives) and write through exactly-once sinks.  A
-restart on the same checkpoint resumes after the last committed batch.
-State is kept in RocksDB so it can grow past executor memory.
+Both queries read a folder that event files land in and keep no streaming state.
+A retried delivery repeats its whole row, so it falls on the day of the first one:
+each batch drops the events that the days it touches already hold.  What a batch
+costs depends on those days, not on how long the stream has run, and an event
+counts once however late it or its repeat arrives.
+
+Events are stored by day and batch.  A batch that runs again after a restart
+replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-from typing import Optional
+import datetime as _dt
+from typing import Callable, List, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,45 +22,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandlens.operators.usage import LOG_COLUMNS, usage_daily_counts, usage_events_kept
 from demandlens.sources import schemas as S
+from demandlens.sources.stores import path_exists
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STORED_EVENTS = T.StructType(
+    list(S.USAGE_LOG.fields) + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
+)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
-def event_stream(spark: SparkSession, source: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
+def _replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+    rows = df.hint("rebalance", partition_by[0])
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def add_events(batch: DataFrame, batch_id: int, log: str) -> List[_dt.date]:
+    """Stores a batch's kept events that ``log`` does not hold yet; returns the days they fall on."""
+    spark = batch.sparkSession
+    rows = usage_events_kept(batch).dropDuplicates(["event_id"]).withColumn("day", F.to_date("created_at"))
+    # One value per calendar day in the batch; they select the partitions to compare with.
+    days = [r[0] for r in rows.select("day").distinct().collect()]
+    if days and path_exists(spark, log):
+        held = spark.read.schema(STORED_EVENTS).parquet(log)
+        held = held.filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id)).select("day", "event_id")
+        rows = rows.join(held, ["day", "event_id"], "left_anti")
+    if days:
+        rows = rows.select(*LOG_COLUMNS, "day").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _replace_partitions(rows, log, "day", "batch_id")
+    return days
+
+
+def _start(
+    spark: SparkSession, source: str, handle: Callable[[DataFrame, int], None], checkpoint: str,
+    max_files_per_trigger: Optional[int], available_now: bool,
+) -> StreamingQuery:
     reader = spark.readStream.schema(S.USAGE_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def new_events(events: DataFrame) -> DataFrame:
-    """Kept events, each ``event_id`` once across all batches."""
-    return usage_events_kept(events).dropDuplicates(["event_id"])
+    writer = reader.parquet(source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_usage_log(
     spark: SparkSession, source: str, log: str, checkpoint: str, max_files_per_trigger: Optional[int] = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Appends newly seen kept events to the Parquet usage log at ``log``."""
-    use_rocksdb_state(spark)
-    kept = new_events(event_stream(spark, source, max_files_per_trigger)).select(*LOG_COLUMNS)
-    writer = kept.writeStream.format("parquet").option("path", log).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Keeps the usage log at ``log`` current: each kept event once."""
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        add_events(batch, batch_id, log)
 
-def _replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return _start(spark, source, append, checkpoint, max_files_per_trigger, available_now)
+
+
+def read_streamed_log(spark: SparkSession, log: str) -> DataFrame:
+    return spark.read.schema(STORED_EVENTS).parquet(log).select(*LOG_COLUMNS)
 
 
 def start_usage_daily(
@@ -65,34 +84,17 @@ def start_usage_daily(
 ) -> StreamingQuery:
     """Keeps daily copies, clicks and distinct items per section up to date.
 
-    Each micro-batch writes its new events under ``(day, batch_id)`` and then
-    recomputes the counts of only the days it touched from all events of
-    those days, replacing those day partitions.  Both writes replace whole
-    partitions, so replaying a batch after a restart gives the same tables.
+    Each batch adds its events to ``events_store`` and counts only the days it
+    touched again, from all their events.
     """
-    use_rocksdb_state(spark)
-    kept = new_events(event_stream(spark, source, max_files_per_trigger))
-    event_schema = T.StructType(
-        list(S.USAGE_LOG.fields) + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("created_at")).withColumn("batch_id", F.lit(batch_id)).persist()
-        try:
-            # The days one batch touches are few; they select the partitions to recompute.
-            days = [r[0] for r in rows.select("day").distinct().collect()]
-            if not days:
-                return
-            _replace_partitions(rows, events_store, "day", "batch_id")
-            events = spark.read.schema(event_schema).parquet(events_store).filter(F.col("day").isin(days))
-            counts = usage_daily_counts(events.select(*LOG_COLUMNS))
-            _replace_partitions(counts, daily_store, "day")
-        finally:
-            rows.unpersist()
-
-    writer = kept.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        days = add_events(batch, batch_id, events_store)
+        if days:
+            events = batch.sparkSession.read.schema(STORED_EVENTS).parquet(events_store).filter(F.col("day").isin(days))
+            _replace_partitions(usage_daily_counts(events.select(*LOG_COLUMNS)), daily_store, "day")
+
+    return _start(spark, source, recount, checkpoint, max_files_per_trigger, available_now)
 
 
 def read_usage_daily(spark: SparkSession, daily_store: str) -> DataFrame:
