@@ -21,6 +21,8 @@ BUCKETS, MANTISSA = 256, 10
 ZEROS = 40
 #: Most bands of a sketch, so that each has at least five buckets.
 BANDS = 51
+#: The chance to miss a link of exactly the smallest similarity.
+MISS = 1e-9
 #: Shingles that one task compares at once; what meets beyond that is split into parts.
 PART = 4_000_000
 #: Standard deviations by which an estimate may be too low before a pair is ruled out.
@@ -47,23 +49,35 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return registers
 
 
+def band_count(scheme: int, percent: int) -> int:
+    """Bands that sets of scheme ``scheme`` need; 0 if sets so small are only similar enough when they are equal.
+
+    Two sets differ in a known number of shingles at most, which spoil one band
+    each.  There are just enough bands that the shared shingles hardly ever fall
+    into those alone.  Few bands hold several shingles each, so texts that only
+    share a stock phrase don't meet.
+    """
+    share = percent / 100
+    smallest, largest = (share ** -(scheme + k) for k in (-1, 1))
+    union = 2 * largest / (1 + share)
+    differing = int(union * (1 - share) + 1e-6)
+    shared = max(1, math.ceil(smallest) - differing)
+    return min(BANDS, math.ceil(differing * MISS ** (-1 / shared))) if differing else 0
+
+
 def band_keys(registers: np.ndarray, size: int, percent: int) -> list[int]:
-    """Keys of the bands; sets that may be similar enough share a scheme of bands and, but for a tiny chance, a key.
+    """Keys of the bands; sets that are similar enough share a scheme of bands and, but for a tiny chance, a key.
 
-    Sets of similar size can only differ in few shingles, so small sets need few
-    bands.  Each holds several shingles then, and texts that share a stock phrase
-    don't meet.  A set takes part in the scheme of its size and of the next, as
-    sizes of similar sets differ by one step at most.
+    A set takes part in the scheme of its size and of the next, as sizes of similar
+    sets differ by one step at most.
     """
-    keys, step = [], math.log(percent / 100)
-    for scheme in (own := int(-math.log(size) / step), own + 1):
-        largest = (percent / 100) ** -(scheme + 1)
-        differing = int(largest * (100 - percent) / percent) + 12
-        bands = min(BANDS, differing)
-        edges = np.arange(bands) * BUCKETS // bands
-        spots = mixed(registers.astype(np.uint64) + (np.arange(BUCKETS, dtype=np.uint64) << np.uint64(16)))
-        sums = np.add.reduceat(np.where(registers, spots, np.uint64(0)), edges)
-        keys += mixed(sums[sums > 0] + np.uint64(scheme)).view(np.int64).tolist()
+    keys, own = [], int(math.log(size) / -math.log(percent / 100) + 1e-9)
+    spots = mixed(registers.astype(np.uint64) + (np.arange(BUCKETS, dtype=np.uint64) << np.uint64(16)))
+    spots = np.where(registers, spots, np.uint64(0))
+    for scheme in (own, own + 1):
+        if bands := band_count(scheme, percent):
+            sums = np.add.reduceat(spots, np.arange(bands) * BUCKETS // bands)
+            keys += mixed(sums[sums > 0] + np.uint64(scheme)).view(np.int64).tolist()
     return keys
 
 
@@ -165,7 +179,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
         spread = F.when(F.col("everywhere"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
         met = met.join(parts, "place").select("place", "doc_id", "parts", F.explode(spread).alias("part"))
-        sent = texts.join(staged(met, "sketch_parts"), "doc_id")
+        # What meets grows with the corpus, so neither side may be broadcast.
+        sent = texts.join(staged(met, "sketch_parts").hint("merge"), "doc_id")
         found = sent.select("place", "part", "doc_id", "text").groupBy("place", "part").applyInPandas(connect, "place long, doc_id long, linked long")
         return staged(found, "sketch_links")
 
