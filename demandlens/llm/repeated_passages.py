@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.llm.blocks import block_rows, in_blocks
-from demandlens.llm.common import WordHashes, mixed, table, window_hashes
+from demandlens.llm.common import FACTOR, WordHashes, mixed, table, window_hashes
 from demandlens.llm.word_index import WordIndex
 from demandlens.sources.workspace import staged
 
@@ -62,16 +62,12 @@ class Runs(NamedTuple):
 
 
 class Block:
-    """Some documents of the staged copy, which every pass reads in the same order."""
+    """The words of some documents of the staged copy, with the anchors of their windows."""
 
     def __init__(self, path: str, group: int, width: int, hashes: WordHashes, frequent: np.ndarray):
-        rows = block_rows(path, group)
-        self.ids, self.texts = rows["doc_id"], rows["text"].to_pylist()
-        self.sizes = np.zeros(len(self.texts), np.int64)
         words, keys, twice, starts, at = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, bool)], [np.empty(0, np.int64)], 0
-        for i, text in enumerate(self.texts):
+        for text in block_rows(path, group)["text"].to_pylist():
             found = hashes.of((text or b"").split())
-            self.sizes[i] = len(found)
             words.append(found)
             if len(found) >= width:
                 key, ties = anchors(found, width, frequent)
@@ -95,15 +91,31 @@ class Block:
         start, anchor = starts[first], keys[first]
         if wanted is None:
             return Runs(anchor, start, size, first, first)  # here ``first`` is the run's first window in the block
-        # A run is known by its length and the hashes of its windows at both ends and in the sum.
-        power = np.cumsum(np.r_[np.uint64(0), mixed(self.words)], dtype=np.uint64)
-        edge = window_hashes(self.words, width)
-        total = power[start + size + width - 1] - power[start]
-        key = mixed(edge[start] + mixed(edge[start + size - 1] + mixed(total + size.astype(np.uint64))))
+        # A run is known by its length and the hash of its words in their order.
+        key = mixed(range_hashes(self.words, start, size + width - 1) + size.astype(np.uint64))
         _, example, same = np.unique(key, return_index=True, return_inverse=True)
         return Runs(anchor, start, size, same, example)
 
 
+def range_hashes(words: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of words that depends on their order, whatever its length.
+
+    The hash is a polynomial in an odd factor.  Prefix sums give every range at
+    once; multiplying by the inverse factor takes off where the range begins.
+    """
+    places = len(words) + 1
+    powers, inverse = (np.cumprod(np.full(places, f, np.uint64), dtype=np.uint64) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    sums = np.cumsum(np.r_[np.uint64(0), mixed(words) * powers[:-1]], dtype=np.uint64)
+    return mixed((sums[start + size] - sums[start]) * inverse[start])
+
+
+def covered(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches (first word, word behind the last) that windows with the given starts cover together."""
+    starts = np.unique(starts)
+    new = np.flatnonzero(np.diff(starts, prepend=-width - 1) > width)
+    return starts[new], starts[np.r_[new[1:] - 1, len(starts) - 1][: len(new)]] + width
+
+
 def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """All places start, start + 1, ... of runs with the given sizes, one run after the other."""
     return np.repeat(start - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum()) if len(size) else np.empty(0, np.int64)
@@ -139,9 +151,9 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "d
     3. The others travel as runs of neighbouring windows to the shard of their
        anchor, equal runs of a block only once.  Each shard builds a compressed
        full-text index of its runs.  Backward search then gives for each window how
-       many of its words are a repeated sequence; windows of full length are
-       reported to their block, as bits.
-    4. The blocks drop every word that a reported window covers.
+       many of its words are a repeated sequence; the stretches that windows of full
+       length cover are reported to their block.
+    4. The blocks drop every word of those stretches, without hashing texts again.
 
     Words are separated by ASCII white space and otherwise compared unchanged, by
     64-bit hashes.  Words that stay are joined by single spaces.  Null and empty
@@ -188,7 +200,10 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "d
                     some = runs.first[shard == s]
                     size = runs.size[some] + width - 1
                     words = block.words[spread(runs.start[some], size)]
-                    yield pd.DataFrame({"path": [path], "part": [part], "shard": [s], "sizes": [size.astype("<i4").tobytes()], "counts": [times[shard == s].astype("<i4").tobytes()], "words": [words.tobytes()]})
+                    here = shard[runs.same] == s
+                    which = np.searchsorted(np.flatnonzero(shard == s), runs.same[here])
+                    numbers = {"sizes": size, "counts": times[shard == s], "starts": runs.start[here], "which": which}
+                    yield pd.DataFrame({"path": [path], "part": [part], "shard": [s], **{k: [v.astype("<i4").tobytes()] for k, v in numbers.items()}, "words": [words.tobytes()]})
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         sizes = [np.frombuffer(x, "<i4").astype(np.int64) for x in group["sizes"]]
@@ -203,36 +218,38 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "d
         own = np.r_[0, np.cumsum(windows[example])[:-1]]
         bits = bits[spread(own[same], windows)]
         cuts = np.cumsum([int((s - width + 1).sum()) for s in sizes])[:-1]
-        return group[["path", "part", "shard"]].assign(bits=[np.packbits(b).tobytes() for b in np.split(bits, cuts)])
-
-    sent = work.repartition(count).mapInPandas(send, "path string, part int, shard int, sizes binary, counts binary, words binary")
-    bits = staged(sent.groupBy("shard").applyInPandas(search, "path string, part int, shard int, bits binary"), "repeated_windows")
-    work = staged(work.join(bits.groupBy("path", "part").agg(F.collect_list(F.struct("shard", "bits")).alias("bits")), ["path", "part"], "left"), "block_windows")
+        found = []
+        for size, repeated, starts, which in zip(sizes, np.split(bits, cuts), group["starts"], group["which"], strict=True):
+            starts, which = (np.frombuffer(x, "<i4").astype(np.int64) for x in (starts, which))
+            windows = size - width + 1
+            own = np.r_[0, np.cumsum(windows)[:-1]]
+            places = spread(starts, windows[which])[repeated[spread(own[which], windows[which])]]
+            found.append([x.astype("<i4").tobytes() for x in covered(places, width)])
+        return group[["path", "part"]].assign(first=[f for f, _ in found], end=[e for _, e in found])
+
+    sent = work.repartition(count).mapInPandas(send, "path string, part int, shard int, sizes binary, counts binary, starts binary, which binary, words binary")
+    gone = staged(sent.groupBy("shard").applyInPandas(search, "path string, part int, first binary, end binary"), "repeated_stretches")
+    gone = gone.groupBy("path", "part").agg(F.collect_list("first").alias("first"), F.collect_list("end").alias("end"))
+    work = staged(blocks.join(gone, ["path", "part"], "left"), "block_stretches")
 
     def drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            for path, part, wanted, found in batch[["path", "part", "anchors", "bits"]].itertuples(index=False):
-                block = Block(path, part, width, hashes, everywhere.value)
-                runs = block.runs(width, _keys(wanted))
-                shard, windows = _shard(runs, shards), runs.size[runs.first]
-                own = np.r_[0, np.cumsum(windows)[:-1]]
-                repeated = np.zeros(windows.sum(), bool)
-                for x in found if found is not None else ():
-                    places = spread(own[shard == x["shard"]], windows[shard == x["shard"]])
-                    repeated[places] = np.unpackbits(np.frombuffer(x["bits"], np.uint8), count=len(places))
-                starts = spread(runs.start, runs.size)[repeated[spread(own[runs.same], runs.size)]] if len(own) else np.empty(0, np.int64)
-                edges = np.bincount(starts, minlength=len(block.words) + 1) - np.bincount(starts + width, minlength=len(block.words) + 1)[: len(block.words) + 1]
-                stays, at, out, gone = np.cumsum(edges)[:-1] == 0, 0, [], []
-                for text, n in zip(block.texts, block.sizes.tolist(), strict=True):
+            for path, part, *edges in batch[["path", "part", "first", "end"]].itertuples(index=False):
+                rows = block_rows(path, part)
+                texts = [(text or b"").split() for text in rows["text"].to_pylist()]
+                sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+                first, end = (np.frombuffer(b"".join(x) if x is not None else b"", "<i4") for x in edges)
+                change = np.bincount(first, minlength=sizes.sum() + 1) - np.bincount(end, minlength=sizes.sum() + 1)
+                stays = np.cumsum(change)[:-1] == 0
+                at, out, gone = 0, [], []
+                for words, n in zip(texts, sizes.tolist(), strict=True):
                     keep = stays[at : at + n]
-                    words = (text or b"").split()
                     out.append(b" ".join(words if keep.all() else [words[i] for i in np.flatnonzero(keep).tolist()]).decode())
                     gone.append(n - int(keep.sum()))
                     at += n
                 for i in range(0, len(out), 2000):
-                    ids = block.ids.slice(i, 2000).to_pandas(integer_object_nulls=True)
-                    yield pd.DataFrame({"doc_id": ids, "text": out[i : i + 2000], "n_words": block.sizes[i : i + 2000], "n_removed": gone[i : i + 2000]})
+                    ids = rows["doc_id"].slice(i, 2000).to_pandas(integer_object_nulls=True)
+                    yield pd.DataFrame({"doc_id": ids, "text": out[i : i + 2000], "n_words": sizes[i : i + 2000], "n_removed": gone[i : i + 2000]})
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return work.repartition(count).mapInPandas(drop, f"doc_id {id_type}, text string, n_words long, n_removed long")

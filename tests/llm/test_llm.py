@@ -67,8 +67,21 @@ def test_lines_keep_clashing_columns(spark, small):
     assert {(r.masks, r.line) for r in repeated_lines.without_repeated_lines(docs).collect()} == {("mine", 7)}
 
 
+def reordered_lists():
+    """Made-up lists around a recurring phrase: the same entries between the same ends, in another order each time."""
+    rnd, phrase = random.Random(8), " ".join(f"f{k}" for k in range(12))
+    lists = []
+    for _ in range(150):
+        entries = [" ".join(f"e{k}_{j}" for j in range(9)) for k in range(4)]
+        rnd.shuffle(entries)
+        head, tail = (" ".join(f"{side}{k}" for k in range(36)) for side in "ht")
+        lists.append(f" {phrase} ".join([head, *entries, tail]))
+    return list(enumerate(lists, 5000))
+
+
 def test_repeated_passages(spark, small):
     width = 35
+    small = small + reordered_lists()
     period = width - repeated_passages.GRAM + 1
     small = small + [(1000 + n, " ".join([f"p{n}_{k}" for k in range(period)] * n)) for n in range(3, 9)]
     words = {i: WORDS.findall(t or "") for i, t in small}
