@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.llm.common import table
+from demandlens.sources.stores import path_exists
 from demandlens.sources.workspace import run_dir, staged
 
 MEMBER = b"\x1f\x8b\x08"  # how a gzip member begins
@@ -141,8 +142,11 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) ->
     follows the members one by one and owns those that start inside its range,
     so each record is read exactly once.  ``payload_bytes`` is the full payload's
     length also for revisits.  A payload that does not match its digest, or an
-    archive that ends inside a record, raises an error.
+    archive that ends inside a record, raises an error.  An archive of no pages has
+    no folder and gives no rows.
     """
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], RECORDS)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).filter("length > 0").select("path", "length")
     ranges = files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
     count = ranges.count()

@@ -93,6 +93,11 @@ def test_repeated_passages(spark, small):
     assert rows(repeated_passages.without_repeated_passages(table(spark, small), width)) == sorted(want, key=repr)
 
 
+def test_an_archive_of_no_pages_has_no_records(spark, tmp_path):
+    assert warc.write_warc(table(spark, [], "page_id long, url string, html string"), str(tmp_path / "none")) == 0
+    assert warc.read_warc(spark, str(tmp_path / "none")).count() == 0
+
+
 @pytest.mark.parametrize("group", [similar_sets.GROUP, 500])
 def test_similar_documents(spark, small, group, monkeypatch):
     monkeypatch.setattr(similar_sets, "GROUP", group)
