@@ -22,9 +22,11 @@ from functools import cached_property
 from typing import Optional, Sequence, Tuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandlens.operators import brands, insights, metrics, rollup, scope
 from demandlens.operators.rollup import DEFAULT_AS_OF
+from demandlens.sources.stores import read_demand_store
 from demandlens.sources.tables import read_demand, read_portfolios, table_path
 from demandlens.sources.workspace import staged
 
@@ -55,6 +57,12 @@ class PortfolioAnalysis:
             **kw,
         )
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store: str, portfolios: DataFrame, **kw) -> "PortfolioAnalysis":
+        """Reads the partitioned demand store, and of it only the datasets that ``portfolios`` name."""
+        names = [r[0] for r in portfolios.select("dataset").distinct().collect()]  # one per dataset
+        return cls(read_demand_store(spark, store).filter(F.col("dataset").isin(names)), portfolios, **kw)
+
     @cached_property
     def scoped(self) -> DataFrame:
         return scope.portfolio_scope(self.demand, self.portfolios, self.product_levels)
@@ -162,8 +170,6 @@ def insights_long(tables: dict) -> "DataFrame":
     ``record`` is the row as JSON with NULL fields kept, so tables of
     different shapes share one schema.
     """
-    from pyspark.sql import functions as F
-
     out = None
     for name, df in tables.items():
         rank = "brand_rank" if "brand_rank" in df.columns else "rank"
