@@ -5,16 +5,16 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import table, tokenizer_file
+from demandlens.llm.common import table, tokenizer_file, with_computed
 
 #: Words that are merged separately, as the vocabulary files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -136,14 +136,15 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", patte
     Every match of ``pattern`` is encoded separately and special tokens are
     plain text.  A null or empty text has no ids.  Work is local to each task:
     its distinct words are encoded once, and nothing is shuffled.  Other columns
-    pass through; the vocabulary file must be readable on every executor.
+    pass through, except one named ``ids``; the vocabulary file must be readable on every executor.
     """
     split = regex.compile(pattern)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start() -> Callable[[pa.RecordBatch], dict[str, list[bytes]]]:
         vocab, known = vocabulary(ranks_path), {}
-        for batch in batches:
-            texts, out, done = batch.pop(text_col).tolist(), [], 0
+
+        def encode(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
+            texts, out, done = batch.column(text_col).to_pylist(), [], 0
             while done < len(texts):
                 words, chars = [], 0
                 while done < len(texts) and chars < CHARS_AT_ONCE:
@@ -156,25 +157,21 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", patte
                 new = list({w for some in words for w in some if w not in known})
                 known.update(zip(new, vocab.merge_all([w.encode() for w in new]), strict=True))
                 out += [b"".join(map(known.__getitem__, some)) for some in words]
-            batch["ids"] = pd.Series(out, index=batch.index, dtype=object)
-            yield batch
+            return {"ids": out}
+
+        return encode
 
-    rest = docs.drop("ids") if text_col != "ids" else docs
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema if f.name != text_col), "ids binary"])
-    return rest.mapInPandas(encode, schema)
+    return with_computed(docs, "ids binary", start, drop=(text_col,))
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
-    """``docs`` with ``decoded`` (the UTF-8 bytes of the ids) added."""
+    """``docs`` with ``decoded`` (the UTF-8 bytes of the ids) added, in place of any column of that name."""
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
         token = vocabulary(ranks_path).tokens.__getitem__
-        for batch in batches:
-            batch["decoded"] = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch[ids_col]]
-            yield batch
+        return {"decoded": [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch.column(ids_col).to_pylist()]}
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "decoded binary"])
-    return docs.mapInPandas(decode, schema)
+    return with_computed(docs, "decoded binary", lambda: decode)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 #: The white space that separates words: space and the control characters 9 to 13.
 SPACES = " \t\n\x0b\x0c\r"
@@ -28,6 +32,38 @@ def without_spaces(text: Column) -> Column:
     return text
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, with underscores in front for as long as ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_computed(df: DataFrame, added: str, start: Callable[[], Callable[[pa.RecordBatch], dict]], drop: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` without the columns ``drop`` and with the columns ``added`` (a schema such as ``"size long"``), computed in Python.
+
+    ``start`` is called once in each task.  What it returns is called for every
+    Arrow batch and gives the values of each added column.  All other columns stay
+    in Arrow, so that long ids keep every digit even next to a null.  Added columns
+    replace those of the same name.
+    """
+    new = StructType.fromDDL(added)
+    gone = {name.lower() for name in (*drop, *new.names)}
+    kept = [f for f in df.schema if f.name.lower() not in gone]
+    names = [f.name for f in kept]
+    kinds = {f.name: to_arrow_type(f.dataType) for f in new}
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values_of = start()
+        for batch in batches:
+            values = values_of(batch)
+            columns = [*map(batch.column, names), *(pa.array(values[name], kind) for name, kind in kinds.items())]
+            yield pa.RecordBatch.from_arrays(columns, [*names, *kinds])
+
+    return df.mapInArrow(compute, StructType([*kept, *new]))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public vocabulary file; the folder defaults to the TOKENIZER_DIR setting."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

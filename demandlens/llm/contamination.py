@@ -8,12 +8,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import table, window_hashes
+from demandlens.llm.common import table, window_hashes, with_computed
 from demandlens.sources.workspace import staged
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n]")
@@ -67,7 +67,7 @@ def template_windows(texts: DataFrame, width: int, wanted: object = None, widths
     a window word for word are left out.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Tokens()
         bits = None if wanted is None else wanted.value
 
@@ -79,7 +79,7 @@ def template_windows(texts: DataFrame, width: int, wanted: object = None, widths
 
         for batch in batches:
             rows = []
-            for key, text in batch[["id", "text"]].itertuples(index=False):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 hashes, own, slots, words = template(text or "", known)
                 count = np.cumsum(np.r_[0, slots])
                 for n in widths or (min(width, len(own)),):
@@ -90,13 +90,15 @@ def template_windows(texts: DataFrame, width: int, wanted: object = None, widths
                     for i in np.flatnonzero(used(same)).tolist():
                         if bits is None or same[i] not in seen:
                             seen.add(same[i])
-                            rows.append((key, i, int(same[i].view(np.int64)), None, n))
+                            rows.append((row, i, int(same[i].view(np.int64)), None, n))
                     like = window_hashes(hashes, n)
                     for i in np.flatnonzero(used(like) & (2 * (count[n:] - count[:-n]) <= n)).tolist():
-                        rows.append((key, i, int(like[i].view(np.int64)), [words[k].lower() for k in range(i, i + n) if slots[k]], n))
-            yield pd.DataFrame(rows, columns=["id", "position", "window", "slots", "words"])
+                        rows.append((row, i, int(like[i].view(np.int64)), [words[k].lower() for k in range(i, i + n) if slots[k]], n))
+            of, *values = zip(*rows, strict=True) if rows else ((),) * 5
+            columns = [pa.array(some, kind) for some, kind in zip(values, (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int32()), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of, pa.int64())), *columns], ["id", "position", "window", "slots", "words"])
 
-    return texts.mapInPandas(cut, f"id {texts.schema['id'].dataType.simpleString()}, position long, window long, slots array<string>, words int")
+    return texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, position long, window long, slots array<string>, words int")
 
 
 def consistent_windows(hits: list, size: int) -> int:
@@ -123,7 +125,7 @@ def consistent_windows(hits: list, size: int) -> int:
     return best
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_share: float = 0.5, least_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that contain benchmark items (item_id, text), also with other numbers, names or units.
 
     Texts are reduced to lower-case words; numbers, capitalised words inside a
@@ -137,12 +139,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
     windows that pass it are joined with the benchmark's windows.
 
     Windows in which placeholders prevail match only word for word.  Items with
-    fewer than ``width`` words are one window, so an item of one word is found
-    wherever that word stands.  Null and empty texts match nothing.  Items with the same id
-    count as one.  Returns doc_id, item_id, n_windows and share for each match.
+    fewer than ``width`` words are one window.  Items with fewer than
+    ``least_words`` words, such as "Yes", stand in any text by chance and match
+    nothing, like null and empty texts.  Items with the same id count as one, and so
+    do documents; extra columns are ignored.  Returns doc_id, item_id, n_windows and share for each match.
     """
     items = benchmark.select(F.col("item_id").alias("id"), "text").filter("id is not null")
     items = staged(template_windows(items, width), "benchmark_windows").select(F.col("id").alias("item_id"), F.col("position").alias("at"), "window", F.col("slots").alias("own"), "words")
+    items = items.filter(F.col("words") >= least_words)
     widths = tuple(sorted(r.words for r in items.select("words").distinct().collect())) or (width,)
     items = items.drop("words")
     places = items.select(F.pmod("window", F.lit(FILTER_BITS)).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)
@@ -155,18 +159,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
     hits = found.join(items, "window").groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.collect_list(F.struct("position", "at", "own", "slots")).alias("hits"))
     hits = hits.join(sizes, "item_id").filter(F.size(F.array_distinct("hits.at")) >= least_share * F.when(F.col("alike") > 0, F.col("alike")).otherwise(F.col("size")))
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            best = []
-            for found, size, alike in batch[["hits", "size", "alike"]].itertuples(index=False):
-                like = [h for h in found if h["own"] is not None]
-                copied = len({h["at"] for h in found if h["own"] is None})
-                n = max(len({h["at"] for h in like if list(h["own"]) == list(h["slots"])}), consistent_windows(like, size))
-                best.append(max((copied / size, copied), (n / max(1, alike), n)))
-            yield batch[["doc_id", "item_id"]].assign(n_windows=[n for _, n in best], share=[share for share, _ in best])
-
-    kinds = [hits.schema[name].dataType.simpleString() for name in ("doc_id", "item_id")]
-    return hits.mapInPandas(judge, f"doc_id {kinds[0]}, item_id {kinds[1]}, n_windows long, share double").filter(F.col("share") >= least_share)
+    def judge(batch: pa.RecordBatch) -> dict[str, list]:
+        best = []
+        for found, size, alike in zip(*(batch.column(name).to_pylist() for name in ("hits", "size", "alike")), strict=True):
+            like = [h for h in found if h["own"] is not None]
+            copied = len({h["at"] for h in found if h["own"] is None})
+            n = max(len({h["at"] for h in like if h["own"] == h["slots"]}), consistent_windows(like, size))
+            best.append(max((copied / size, copied), (n / max(1, alike), n)))
+        return {"n_windows": [n for _, n in best], "share": [share for share, _ in best]}
+
+    matches = with_computed(hits.select("doc_id", "item_id", "hits", "size", "alike"), "n_windows long, share double", lambda: judge, drop=("hits", "size", "alike"))
+    return matches.filter(F.col("share") >= least_share)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

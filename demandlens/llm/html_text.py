@@ -6,21 +6,22 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import table
+from demandlens.llm.common import table, unused, with_computed
 from demandlens.sources.workspace import staged
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(/?)([a-z][\w:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|<[!?][^>]*+>",
     re.S | re.I,
 )
@@ -175,14 +176,15 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
     rest = pages.drop("text")
-    source = rest.withColumn("_host", host)
+    name_of = {name: unused(name, rest) for name in ("host", "wrapper", "shared")}
+    source = rest.withColumn(name_of["host"], host)
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["_host", "pages", "wrapper", "string"]
         found: dict[str, list] = {}
         for batch in batches:
             strings: Counter = Counter()
-            for name, page in zip(batch["_host"], batch[html_col], strict=True):
+            for name, page in zip(batch["_host"], batch["_html"], strict=True):
                 if page:
                     texts = blocks(page)
                     wrapper = pattern_of(texts)
@@ -203,7 +205,7 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         return pd.DataFrame({"_host": group["_host"].iloc[:1], "pages": [group["pages"].sum()], "wrapper": [json.dumps(wrapper)]})
 
     kind = "_host string, pages long, wrapper string"
-    found = staged(source.select("_host", html_col).mapInPandas(infer, f"{kind}, string long"), "page_patterns")
+    found = staged(source.select(F.col(name_of["host"]).alias("_host"), F.col(html_col).alias("_html")).mapInPandas(infer, f"{kind}, string long"), "page_patterns")
     parts = found.filter("wrapper is not null").drop("string")
     totals = parts.groupBy("_host").agg(F.sum("pages").alias("total"))
     strings = found.filter("string is not null").groupBy("_host", "string").agg(F.sum("pages").alias("n")).join(totals, "_host")
@@ -212,21 +214,22 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     parts = parts.groupBy("_host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(align, kind)
     wrappers = parts.groupBy("_host").applyInPandas(align, kind).drop("pages").join(strings, "_host", "left")
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start() -> Callable[[pa.RecordBatch], dict[str, list[str]]]:
         known: dict[str, tuple[dict, set]] = {}
-        for batch in batches:
+
+        def extract(batch: pa.RecordBatch) -> dict[str, list[str]]:
             texts = []
-            for name, wrapper, shared, page in zip(batch["_host"], batch["wrapper"], batch["shared"], batch[html_col], strict=True):
-                if not page:
-                    texts.append("")
-                    continue
-                if name not in known:
-                    known[name] = content_paths(json.loads(wrapper)), set() if shared is None else set(shared)
-                texts.append(article(blocks(page), *known[name]))
-            yield batch.drop(columns=["_host", "wrapper", "shared"]).assign(text=texts)
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema), "text string"])
-    return source.join(wrappers, "_host", "left").mapInPandas(extract, schema)
+            names, wrappers, shared = (batch.column(name_of[name]) for name in ("host", "wrapper", "shared"))
+            for i, (name, page) in enumerate(zip(names.to_pylist(), batch.column(html_col).to_pylist(), strict=True)):
+                if page and name not in known:
+                    known[name] = content_paths(json.loads(wrappers[i].as_py())), set(shared[i].as_py() or ())
+                texts.append(article(blocks(page), *known[name]) if page else "")
+            return {"text": texts}
+
+        return extract
+
+    wrappers = wrappers.select(*(F.col(column).alias(name_of[name]) for name, column in (("host", "_host"), ("wrapper", "wrapper"), ("shared", "shared"))))
+    return with_computed(source.join(wrappers, name_of["host"], "left"), "text string", start, drop=tuple(name_of.values()))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

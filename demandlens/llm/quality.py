@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import table
+from demandlens.llm.common import table, with_computed
 from demandlens.sources.workspace import staged
 
 #: Groups of bytes whose share of a text is a feature.
@@ -42,14 +41,12 @@ def described(text: str) -> list[float]:
 def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text: ``doc_id`` and its features.  Null counts as empty."""
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = np.array([described(text or "") for text in batch["text"]], float).reshape(-1, len(FEATURES))
-            yield pd.DataFrame(rows, columns=FEATURES).assign(doc_id=batch["doc_id"].array)
+    def describe(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        rows = np.array([described(text or "") for text in batch.column("text").to_pylist()], float).reshape(-1, len(FEATURES))
+        return dict(zip(FEATURES, rows.T, strict=True))
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = ", ".join([*(f"{name} double" for name in FEATURES), f"doc_id {id_type}"])
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(describe, schema)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return with_computed(texts, ", ".join(f"{name} double" for name in FEATURES), lambda: describe, drop=("text",))
 
 
 class Network:
@@ -114,11 +111,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         return features.select("doc_id", F.lit(0.5).alias("score"))
     network = Network(positive, some(features), min(prior, 0.99))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": network.score(batch[FEATURES].to_numpy(float))})
+    def score(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return {"score": network.score(np.column_stack([batch.column(name).to_numpy() for name in FEATURES]))}
 
-    return features.mapInPandas(score, f"doc_id {features.schema['doc_id'].dataType.simpleString()}, score double")
+    return with_computed(features, "score double", lambda: score, drop=tuple(FEATURES))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

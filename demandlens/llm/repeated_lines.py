@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import LOWER, SPACES, UPPER, table
+from demandlens.llm.common import LOWER, SPACES, UPPER, table, unused
 from demandlens.sources.workspace import staged
 
 LINE = ["line_hash", "line_check"]
@@ -38,22 +38,26 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return masks.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("part", "mask"))).alias("masks"))
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """``docs`` with the lines that other documents also hold removed from ``text_col``, plus ``n_lines`` and ``n_dropped``.
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40, min_docs: int = 5, counts: bool = True) -> DataFrame:
+    """``docs`` with the lines that other documents also hold removed from ``text_col``.
 
     See `dropped_lines` for which lines go.  A null or empty text is one empty
     line and becomes an empty text.  Rows that repeat an id with the same text
-    count as one document; the empty table gives an empty table.
+    count as one document; the empty table gives an empty table.  With ``counts``,
+    ``n_lines`` (before) and ``n_dropped`` are added, in place of any columns of
+    those names.  All other columns pass through.
     """
+    key, masks = unused("row_key", docs), unused("masks", docs)
     bitmaps = dropped_lines(docs, id_col, text_col, min_chars, min_docs)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    marked = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), text))
-    marked = marked.join(bitmaps.toDF("_row_key", "_masks"), "_row_key", "left").drop("_row_key")
+    marked = docs.withColumn(key, F.xxhash64(F.col(id_col), text))
+    marked = marked.join(bitmaps.toDF(key, masks), key, "left").drop(key)
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda _, i: F.coalesce(F.getbit(F.col("_masks")[F.floor(i / 64).cast("int")], i % 64), F.lit(0)) == 0)
-    dropped = F.aggregate(F.map_values("_masks"), F.lit(0).cast("long"), lambda n, mask: n + F.bit_count(mask))
-    marked = marked.withColumn("n_lines", F.size(lines).cast("long")).withColumn("n_dropped", F.coalesce(dropped, F.lit(0)).cast("long"))
-    return marked.withColumn(text_col, F.when(F.col("_masks").isNull(), text).otherwise(F.array_join(kept, "\n"))).drop("_masks")
+    kept = F.filter(lines, lambda _, i: F.coalesce(F.getbit(F.col(masks)[F.floor(i / 64).cast("int")], i % 64), F.lit(0)) == 0)
+    if counts:
+        dropped = F.aggregate(F.map_values(masks), F.lit(0).cast("long"), lambda n, mask: n + F.bit_count(mask))
+        marked = marked.withColumn("n_lines", F.size(lines).cast("long")).withColumn("n_dropped", F.coalesce(dropped, F.lit(0)).cast("long"))
+    return marked.withColumn(text_col, F.when(F.col(masks).isNull(), text).otherwise(F.array_join(kept, "\n"))).drop(masks)
 
 
 def document_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

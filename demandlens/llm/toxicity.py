@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.common import table, window_hashes
+from demandlens.llm.common import table, window_hashes, with_computed
 from demandlens.sources.workspace import staged
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -139,11 +140,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
         return texts.select("doc_id", F.lit(0.0).alias("score"))
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(letter_counts(labelled_texts(texts, known))))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start() -> Callable[[pa.RecordBatch], dict[str, np.ndarray]]:
         known_words: dict[str, float] = {}
-        for batch in batches:
+
+        def describe(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
             rows = []
-            for text in batch["text"]:
+            for text in batch.column("text").to_pylist():
                 words = set(WORD.findall((text or "").lower()))
                 if len(known_words) > WORDS_KEPT:
                     known_words.clear()
@@ -151,11 +153,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
                     known_words.update(zip(new, word_ratios(new, *ratios.value).tolist(), strict=True))
                 found = sorted(map(known_words.__getitem__, words), reverse=True)
                 rows.append([*(found[:3] + [0.0] * 3)[:3], sum(found) / max(1, len(found)), np.log1p(len(found))])
-            yield pd.DataFrame(np.array(rows, float).reshape(-1, len(FEATURES)), columns=FEATURES).assign(doc_id=batch["doc_id"].array)
+            return dict(zip(FEATURES, np.array(rows, float).reshape(-1, len(FEATURES)).T, strict=True))
+
+        return describe
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    features = texts.mapInPandas(describe, ", ".join([*(f"{name} double" for name in FEATURES), f"doc_id {id_type}"]))
-    features = staged(features, "toxic_words")
+    features = staged(with_computed(texts, ", ".join(f"{name} double" for name in FEATURES), start, drop=("text",)), "toxic_words")
     sample = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *FEATURES).limit(sample_rows).toPandas()
     *weights, shift = fitted(sample[FEATURES].to_numpy(float), sample["toxic"].to_numpy() == 1).tolist()
     logit = sum((F.col(name) * w for name, w in zip(FEATURES, weights, strict=True)), F.lit(shift))
