@@ -1,4 +1,9 @@
-"""Prepares a corpus for training: drops poor texts, repeated lines, near copies and benchmark items, then encodes the rest."""
+"""Prepares a corpus for training: drops poor texts, repeated lines, near copies and benchmark items, then encodes the rest.
+
+Each stage takes any documents with the columns doc_id and text.  A null text
+counts as empty, a document without an id is never dropped, rows that share an
+id are kept or dropped together, and all other columns pass through unchanged.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +27,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep every document, without the lines that other documents also hold."""
-    kept = without_repeated_lines(docs)
+    kept = without_repeated_lines(docs, counts=False)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)
@@ -41,7 +46,10 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace each text by its token ids, packed as little-endian unsigned 32-bit integers, and count them."""
+    """Replace each text by its token ids, packed as little-endian unsigned 32-bit integers, and count them.
+
+    The results ``ids`` and ``n_tokens`` replace columns of those names.
+    """
     encoded = encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
 
