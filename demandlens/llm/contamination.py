@@ -44,8 +44,8 @@ class Tokens(dict):
         return packed
 
 
-def template(text: str, known: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Hashes of the template's words and of the text's own, which words are slots, and the words."""
+def template(text: str, known: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Hashes of the template's words and of the text's own, which words are slots, all tokens, and which tokens the words are."""
     found = TOKEN.findall(text)
     packed = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
     kind = (packed & np.uint64(7)).astype(np.int8)
@@ -55,7 +55,7 @@ def template(text: str, known: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarr
     real = np.flatnonzero(kind != STOP)
     kind, words = kind[real], packed[real] >> np.uint64(3)
     slots = kind != PLAIN
-    return np.where(slots, SLOT[kind], words), words, slots, [found[i] for i in real.tolist()] if slots.any() else []
+    return np.where(slots, SLOT[kind], words), words, slots, found, real
 
 
 def template_windows(texts: DataFrame, width: int, wanted: object = None, widths: tuple[int, ...] = ()) -> DataFrame:
@@ -80,7 +80,7 @@ def template_windows(texts: DataFrame, width: int, wanted: object = None, widths
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                hashes, own, slots, words = template(text or "", known)
+                hashes, own, slots, tokens, places = template(text or "", known)
                 count = np.cumsum(np.r_[0, slots])
                 for n in widths or (min(width, len(own)),):
                     if not 0 < n <= len(own):
@@ -93,7 +93,7 @@ def template_windows(texts: DataFrame, width: int, wanted: object = None, widths
                             rows.append((row, i, int(same[i].view(np.int64)), None, n))
                     like = window_hashes(hashes, n)
                     for i in np.flatnonzero(used(like) & (2 * (count[n:] - count[:-n]) <= n)).tolist():
-                        rows.append((row, i, int(like[i].view(np.int64)), [words[k].lower() for k in range(i, i + n) if slots[k]], n))
+                        rows.append((row, i, int(like[i].view(np.int64)), [tokens[places[k]].lower() for k in range(i, i + n) if slots[k]], n))
             of, *values = zip(*rows, strict=True) if rows else ((),) * 5
             columns = [pa.array(some, kind) for some, kind in zip(values, (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int32()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(of, pa.int64())), *columns], ["id", "position", "window", "slots", "words"])
