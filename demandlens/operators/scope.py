@@ -54,7 +54,7 @@ def column_named(name: Column, columns: Iterable[str]) -> Column:
     out = None
     for c in columns:
         out = F.when(name == c, F.col(c)) if out is None else out.when(name == c, F.col(c))
-    return out
+    return F.lit(None).cast("string") if out is None else out
 
 
 def report_key_column(report_level: Column) -> Column:
@@ -102,7 +102,7 @@ def scope_matches(
     )
     if not levels:
         product = product.limit(0)
-        levels = ("catalog_number",)
+        levels = ("dataset",)
 
     if len(levels) == 1:
         rows = demand.withColumn("_d_level", F.lit(levels[0])).withColumn("_d_value", F.col(levels[0]))
@@ -122,7 +122,7 @@ def scope_matches(
         & (rows["_d_value"] == product["_p_value"]),
         "inner",
     )
-    loc_value = column_named(F.col("location_level"), LOCATION_COLUMNS)
+    loc_value = column_named(F.col("location_level"), [c for c in LOCATION_COLUMNS if c in demand.columns])
     in_product = in_product.withColumn("_row_loc", loc_value)
     return in_product.join(
         location,
