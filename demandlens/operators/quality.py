@@ -128,14 +128,14 @@ def demand_cells(demand: DataFrame) -> DataFrame:
     )
 
 
-def uncovered_demand(cells: DataFrame, covered: DataFrame) -> DataFrame:
+def uncovered_demand(scoped_cells: DataFrame) -> DataFrame:
     """Demand that no portfolio reviews, per dataset, franchise and country.
 
-    ``covered`` holds the cells in any scope, repeats allowed.
+    ``scoped_cells`` has each of :func:`demand_cells` at least once, with a
+    portfolio id wherever a portfolio covers it and NULL ids besides.
     """
-    marks = covered.select(*CELL, F.lit(0).alias("rows"), F.lit(0.0).alias("actual"), F.lit(True).alias("_covered"))
-    marked = cells.withColumn("_covered", F.lit(False)).unionByName(marks).groupBy(*CELL).agg(
-        F.sum("rows").alias("rows"), F.sum("actual").alias("actual"), F.bool_or("_covered").alias("_covered")
+    marked = scoped_cells.groupBy(*CELL).agg(
+        F.max("rows").alias("rows"), F.max("actual").alias("actual"), F.bool_or(F.col(PID).isNotNull()).alias("_covered")
     )
     open_value = lambda c: F.when(~F.col("_covered"), F.col(c))
     groups = marked.groupBy("dataset", "franchise", "country").agg(

@@ -1,12 +1,15 @@
 """Demand-level trends, data-quality checks, history and usage analytics against reference SQL."""
 
+import datetime as dt
 import math
+import re
 
 import pytest
 
 from compare import assert_same, duck
 from demandlens import jobs
 from demandlens.operators import accuracy, drift, extract, history, quality, usage
+from demandlens.sources import schemas
 
 CASES = [
     ("dataset_accuracy_trend", accuracy.DATASET_ACCURACY_TREND_SQL),
@@ -107,3 +110,35 @@ def test_segment_summary_shares_add_up(spark, sf001):
         shares = [r["volume_share"] for r in rs if r["volume_share"] is not None]
         if shares and all(math.isfinite(s) for s in shares):
             assert math.isclose(sum(shares), 1.0, rel_tol=1e-9)
+
+
+def broadcast_parts(plan):
+    """The text of each part of an explained plan that is broadcast."""
+    lines = plan.splitlines()
+    depths = [re.match(r"[\s:]*", line).end() for line in lines]
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depths[j] <= depths[i]), len(lines))
+            yield "\n".join(lines[i:end])
+
+
+def test_uncovered_demand_broadcasts_only_report_definitions(spark, tmp_path, capsys):
+    def demand(item, franchise, sector, country, actual):
+        row = dict.fromkeys(schemas.DEMAND_RAW.names) | {"dataset": "d", "sales_date": dt.datetime(2024, 6, 1)}
+        row |= {"catalog_number": item, "franchise": franchise, "sector": sector, "country": country, "actual": actual}
+        return tuple(row.values())
+
+    rows = [
+        demand("both", "F", "S", "X", 1.0), demand("both", "F", "S", "X", 1.0), demand("franchise", "F", "T", "X", 2.0),
+        demand("elsewhere", "F", "S", "Y", 4.0), demand("elsewhere", "F", "S", "Y", None), demand("none", "F", "T", None, 8.0),
+        demand("none", None, None, "X", 16.0), demand(None, "F", None, "Y", 32.0),
+    ]
+    spark.createDataFrame(rows, schemas.DEMAND_RAW).write.parquet(f"{tmp_path}/demand.parquet")
+    portfolios = [("P", "d", "country", "X", "franchise", "F,G", 0, None, None, None), ("Q", "d", "country", "X,Z", "sector", "S", 0, None, None, None)]
+    spark.createDataFrame(portfolios, schemas.PORTFOLIOS).write.parquet(f"{tmp_path}/portfolios.parquet")
+
+    found = jobs.uncovered_demand(spark, str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {("d", "F", "Y", 3, 3, 1, 36.0), ("d", "F", None, 1, 1, 1, 8.0), ("d", None, "X", 1, 1, 1, 16.0)}
+    found.explain()
+    parts = list(broadcast_parts(capsys.readouterr().out))
+    assert parts and not any("catalog_number" in part for part in parts)
